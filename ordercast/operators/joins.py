@@ -1,0 +1,21 @@
+"""Join helpers that keep broadcasts behind a size check."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension (in rows) that is shipped to every executor.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark ``df`` for broadcast only when it provably has at most ``max_rows`` rows.
+
+    The check runs a bounded count (``limit(max_rows + 1)``), so it never
+    scans more than the limit.  A larger side is returned unchanged and the
+    join falls back to a shuffle join, where adaptive execution can still
+    split skewed partitions.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
