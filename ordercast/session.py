@@ -57,3 +57,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Register the shared folder as the context's checkpoint folder."""
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(shared_dir(spark))
+
+
+def materialize(df):
+    """Reliably checkpoint ``df`` into the shared folder and cut its lineage.
+
+    Used where one intermediate feeds several branches of a job: it is
+    computed once, and a lost executor re-reads it from shared storage
+    instead of recomputing the whole plan.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
