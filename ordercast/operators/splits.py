@@ -34,18 +34,17 @@ def holdout_split(panel: DataFrame, key: str, date_col: str = "order_date",
             .withColumn("training", F.col(date_col) <= F.col("_cutoff")).drop("_cutoff"))
 
 
-def dictionary_codes(values: DataFrame, value_col: str, column_name: str) -> DataFrame:
-    """Number distinct non-null values 1, 2, ... in code-point order.
+def row_numbers(df: DataFrame, order_cols, name: str) -> DataFrame:
+    """Number rows 1, 2, ... in the order of ``order_cols``, which must be unique.
 
-    Avoids one global window: values are range-partitioned and sorted, each
-    row's position inside its partition comes from
+    Avoids one global window (a single task): rows are range-partitioned and
+    sorted, each row's position inside its partition comes from
     ``monotonically_increasing_id`` (partition id in the upper bits, row
     index in the lower 33), and partition offsets come from a running sum
-    over the per-partition counts - a table with one row per partition.
+    over the per-partition counts - a table with one row per partition,
+    broadcast back.
     """
-    distinct = values.select(F.col(value_col).alias("value")).filter(F.col("value").isNotNull()) \
-        .distinct()
-    ordered = distinct.repartitionByRange("value").sortWithinPartitions("value")
+    ordered = df.repartitionByRange(*order_cols).sortWithinPartitions(*order_cols)
     tagged = (ordered.withColumn("_pid", F.spark_partition_id())
               .withColumn("_row", F.monotonically_increasing_id()))
     tagged = tagged.withColumn("_pos", F.col("_row") - F.shiftleft(F.col("_pid").cast("long"), 33))
@@ -54,8 +53,17 @@ def dictionary_codes(values: DataFrame, value_col: str, column_name: str) -> Dat
         "_offset", F.coalesce(F.sum("_size").over(
             Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
     coded = tagged.join(F.broadcast(offsets.select("_pid", "_offset")), "_pid")
+    return coded.withColumn(name, F.col("_offset") + F.col("_pos") + 1) \
+        .drop("_pid", "_row", "_pos", "_offset")
+
+
+def dictionary_codes(values: DataFrame, value_col: str, column_name: str) -> DataFrame:
+    """Number distinct non-null values 1, 2, ... in code-point order (see ``row_numbers``)."""
+    distinct = values.select(F.col(value_col).alias("value")).filter(F.col("value").isNotNull()) \
+        .distinct()
+    coded = row_numbers(distinct, ["value"], "_code")
     return coded.select(F.lit(column_name).alias("column_name"), "value",
-                        (F.col("_offset") + F.col("_pos") + 1).cast("int").alias("code"))
+                        F.col("_code").cast("int").alias("code"))
 
 
 def category_codes(split: DataFrame, columns=("product_id", "supplier")) -> DataFrame:

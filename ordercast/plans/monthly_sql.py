@@ -185,8 +185,10 @@ UNION ALL
 SELECT PONumber, OrderDate, SkuName, SupplierName, NoOfPItems, batch_file, loaded_at,
        'duplicate' AS reason FROM dups"""
 
-SKU_NAME_STEMS_SQL = r"""
-SELECT sku_code, sku_name,
-       regexp_replace(regexp_replace(sku_name, '^[\s\x{0B}\x{85}\p{Z}]+|[\s\x{0B}\x{85}\p{Z}]+$', '', 'g'),
-                      '[^\p{L}\p{Nd}_\-]', '_', 'g') AS stem
+# File-safe stem of a name column: trimmed, then each unsafe character -> '_'.
+STEM_SQL = (r"regexp_replace(regexp_replace({col}, '^[\s\x{{0B}}\x{{85}}\p{{Z}}]+|[\s\x{{0B}}\x{{85}}\p{{Z}}]+$',"
+            r" '', 'g'), '[^\p{{L}}\p{{Nd}}_\-]', '_', 'g')")
+
+SKU_NAME_STEMS_SQL = f"""
+SELECT sku_code, sku_name, {STEM_SQL.format(col='sku_name')} AS stem
 FROM sku_master"""
