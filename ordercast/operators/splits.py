@@ -154,6 +154,20 @@ def array_quantile(arr, q):
 
 # -- per-series backtest folds ------------------------------------------------------------
 
+def fold_bounds(n, n_folds: int = 3, test_share: float = 0.2):
+    """Test ranges of expanding-window folds for a series of ``n`` rows.
+
+    Returns two array columns: the first test position and one past the last
+    test position of each fold f = 0..K-1, with t = max(1, floor(n * share)):
+    ``[n - (K - f) t, n - (K - f - 1) t)``.  Positions before a fold's test
+    block are its training rows.
+    """
+    t = F.greatest(F.lit(1), F.floor(n * F.lit(test_share)).cast("int"))
+    lo = F.array(*[n - (n_folds - f) * t for f in range(n_folds)])
+    hi = F.array(*[n - (n_folds - f - 1) * t for f in range(n_folds)])
+    return lo, hi
+
+
 def time_series_folds(df: DataFrame, keys, time: str, n_folds: int = 3, test_share: float = 0.2,
                       min_train: int = 2) -> DataFrame:
     """Expanding-window folds: one row per (series, fold, row) with role train/test.
