@@ -27,18 +27,21 @@ FEATURE_TABLE_COLUMNS = ["OrderDate", "NoOfPItems", "Month", "Year", "Quarter",
 
 def build_feature_table(demand: DataFrame, holidays: DataFrame, key: str = "SkuName",
                         n_lags: int = 2, window: int = 3, min_rows: int | None = None,
-                        include_current: bool = True, country: str = "PK") -> DataFrame:
+                        include_current: bool = True, country: str = "PK",
+                        keys=None) -> DataFrame:
     """Monthly demand -> feature table (calendar, holiday, lags, rolling).
 
-    Series shorter than ``min_rows`` (default ``n_lags + 1``) are dropped.
+    Series are identified by ``key`` (or several columns in ``keys``);
+    those shorter than ``min_rows`` (default ``n_lags + 1``) are dropped.
     """
+    keys = list(keys) if keys else [key]
     min_rows = n_lags + 1 if min_rows is None else min_rows
-    kept = keep_long_series(demand, [key], min_rows)
+    kept = keep_long_series(demand, keys, min_rows)
     feats = add_calendar(kept, "OrderDate")
     feats = add_holiday_flag(feats, "OrderDate", holidays, country)
-    feats = add_lags(feats, [key], "OrderDate", "NoOfPItems", n_lags)
-    feats = add_rolling(feats, [key], "OrderDate", "NoOfPItems", window, include_current)
-    return feats.select(key, *FEATURE_TABLE_COLUMNS)
+    feats = add_lags(feats, keys, "OrderDate", "NoOfPItems", n_lags)
+    feats = add_rolling(feats, keys, "OrderDate", "NoOfPItems", window, include_current)
+    return feats.select(*keys, *FEATURE_TABLE_COLUMNS)
 
 
 def monthly_feature_table(raw: DataFrame, holidays: DataFrame, include_current: bool = True,
