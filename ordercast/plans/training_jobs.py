@@ -39,7 +39,8 @@ class ModelRun:
     folder: str
 
 
-def _fingerprint(spark: SparkSession, root: str, names, level: str) -> str:
+def input_fingerprint(spark: SparkSession, root: str, names, level: str) -> str:
+    """A short hash of the input tables (paths, sizes, modification times) and settings."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     parts = [level, str(training.N_TRIALS), str(training.TRIAL_SEED), "v1"]
@@ -67,7 +68,7 @@ def _features(spark: SparkSession, root: str, level: str) -> tuple[DataFrame, st
 def model_run(spark: SparkSession, root: str, level: str = "product") -> ModelRun:
     """Train (or reuse) the per-series models for the product or brand feature table."""
     names = ["po_lines", "holidays"] + (["sku_master"] if level == "brand" else [])
-    folder = f"{shared_dir(spark)}/ordercast/model_runs/{_fingerprint(spark, root, names, level)}"
+    folder = f"{shared_dir(spark)}/ordercast/model_runs/{input_fingerprint(spark, root, names, level)}"
     feats, key = _features(spark, root, level)
     if not _exists(spark, f"{folder}/_COMPLETE"):
         trials = training.trial_table()
