@@ -32,6 +32,7 @@ from ordercast.operators import additive, boosting
 from ordercast.operators.features import impute_target
 from ordercast.operators.outliers import split_outliers
 from ordercast.operators.splits import fold_bounds
+from ordercast.session import ship_package
 
 TREE_FEATURES = ("Month", "Year", "Quarter", "IsHoliday", "Lag1", "Lag2", "RollingMean",
                  "RollingStd")
@@ -116,6 +117,7 @@ def tune_trees(rows: DataFrame, key: str, trials: list[tuple]) -> DataFrame:
                         float(np.mean(np.abs(y[test] - pred[i, test])))))
         return pd.DataFrame(out, columns=["dataset", key, "trial", "fold", "mae"])
 
+    ship_package(rows.sparkSession)
     return _spread(eligible, ["dataset", key]).groupBy("dataset", key).applyInPandas(
         run, TUNE_SCHEMA.format(key=key))
 
@@ -200,6 +202,7 @@ def fit_series(rows: DataFrame, chosen: DataFrame, key: str) -> DataFrame:
                insample[0].tolist()]
         return pd.DataFrame([row], columns=names)
 
+    ship_package(rows.sparkSession)
     return _spread(eligible, ["dataset", key]).groupBy("dataset", key).applyInPandas(run, schema)
 
 
@@ -249,5 +252,6 @@ def recursive_forecast(models: DataFrame, key: str, weights=(0.7, 0.3)) -> DataF
                     prev2, prev1 = prev1, yhat
             yield pd.DataFrame(out, columns=[key, "step", "ds", "Month", "Year", "Quarter", "yhat"])
 
+    ship_package(models.sparkSession)
     return models.mapInPandas(run, RECURSIVE_SCHEMA.format(key=key))
 

@@ -22,7 +22,7 @@ from ordercast.operators.features import holiday_dates
 from ordercast.operators.forecast import blend
 from ordercast.operators.joins import broadcast_if_small
 from ordercast.plans import monthly
-from ordercast.session import run_dir, shared_dir
+from ordercast.session import run_dir, shared_dir, ship_package
 from ordercast.sources import registry, tables
 from ordercast.sources.metrics_log import MetricsLog
 from ordercast.sources.sinks import write_parquet
@@ -266,6 +266,7 @@ def score_tree_rows(df: DataFrame, x_col: str, out: str) -> DataFrame:
                 preds.append(float(training.trees_from_row(r).predict([list(x)])[0]))
             yield pdf.assign(**{out: pd.Series(preds, index=pdf.index, dtype="float64")})
 
+    ship_package(df.sparkSession)
     return df.mapInPandas(run, schema)
 
 

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import os
+import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -68,3 +71,30 @@ def materialize(df):
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession, package_dir: str | None = None) -> None:
+    """Make a Python package importable on every executor (``addPyFile`` of a zip).
+
+    Grouped and mapped pandas functions are pickled by reference to their
+    modules, so executors must import the package that defines them.  The
+    zip is built once per session on the driver; Spark distributes it.
+    """
+    package_dir = os.path.abspath(package_dir or os.path.dirname(__file__))
+    key = f"{spark.sparkContext.applicationId}:{package_dir}"
+    if key in _SHIPPED:
+        return
+    name = os.path.basename(package_dir)
+    target = os.path.join(tempfile.mkdtemp(prefix="pyfiles-"), f"{name}.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as z:
+        for folder, _, files in os.walk(package_dir):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(folder, f)
+                    z.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    spark.sparkContext.addPyFile(target)
+    _SHIPPED.add(key)
+

@@ -20,6 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from ordercast.session import ship_package
 from ordercast.sources.tables import ORDER_LINE_COLUMNS
 
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
@@ -100,4 +101,5 @@ def ingest_workbooks(spark: SparkSession, folder: str, columns=ORDER_LINE_COLUMN
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns]
                           + [T.StructField("batch_file", T.StringType())])
     cols = list(columns)
+    ship_package(spark)
     return files.select("path", "content").mapInPandas(lambda it: _parse(it, cols), schema)
