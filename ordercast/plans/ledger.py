@@ -35,7 +35,7 @@ def ledger_frame(spark: SparkSession, root: str) -> DataFrame:
 def write_ledger_csv(ledger: DataFrame, path: str) -> DataFrame:
     """Write the ledger as CSV with a header, newest order_date first; read it back."""
     (ledger.orderBy(F.col("order_date").desc())
-     .write.mode("overwrite").option("header", True)
+     .write.mode("errorifexists").option("header", True)
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
     return (ledger.sparkSession.read.schema(LEDGER_SCHEMA).option("header", True)

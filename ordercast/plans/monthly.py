@@ -102,7 +102,7 @@ def monthly_features_frame(spark: SparkSession, root: str, include_current: bool
 
 
 def monthly_features(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Build the monthly feature table and overwrite it as Parquet.
+    """Build the monthly feature table and write it as a new Parquet snapshot.
 
     Returns the table read back from ``out_dir`` (default: a fresh folder
     under the session's shared folder).

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -23,7 +24,7 @@ from ordercast.operators.forecast import blend
 from ordercast.operators.joins import broadcast_if_small
 from ordercast.plans import monthly
 from ordercast.session import run_dir, shared_dir, ship_package
-from ordercast.sources import registry, tables
+from ordercast.sources import registry, storage, tables
 from ordercast.sources.metrics_log import MetricsLog
 from ordercast.sources.sinks import write_parquet
 
@@ -68,17 +69,25 @@ def _features(spark: SparkSession, root: str, level: str) -> tuple[DataFrame, st
 def model_run(spark: SparkSession, root: str, level: str = "product") -> ModelRun:
     """Train (or reuse) the per-series models for the product or brand feature table."""
     names = ["po_lines", "holidays"] + (["sku_master"] if level == "brand" else [])
-    folder = f"{shared_dir(spark)}/ordercast/model_runs/{input_fingerprint(spark, root, names, level)}"
+    base = f"{shared_dir(spark)}/ordercast/model_runs/{input_fingerprint(spark, root, names, level)}"
+    marker = f"{base}/_COMPLETE"
     feats, key = _features(spark, root, level)
-    if not _exists(spark, f"{folder}/_COMPLETE"):
+    if not _exists(spark, marker):
+        # Each attempt writes its own folder; the first finished attempt is published by
+        # a create-only marker, so an interrupted attempt is never read or overwritten.
+        folder = f"{base}/{uuid.uuid4().hex}"
         trials = training.trial_table()
         rows = write_parquet(training.training_rows(feats, key), f"{folder}/rows")
         fold_mae = write_parquet(training.tune_trees(rows, key, trials), f"{folder}/fold_mae")
         chosen = write_parquet(training.choose_trials(fold_mae, key, trials, spark),
                                f"{folder}/trials")
         write_parquet(training.fit_series(rows, chosen, key), f"{folder}/fits")
-        spark.createDataFrame([(dt.datetime.now().isoformat(),)], "finished string") \
-            .coalesce(1).write.mode("overwrite").json(f"{folder}/_COMPLETE")
+        try:
+            storage.write_text(spark, marker, folder)
+        except Exception:
+            if not _exists(spark, marker):
+                raise
+    folder = storage.read_text(spark, marker)
     read = spark.read.parquet
     return ModelRun(key, read(f"{folder}/rows"), read(f"{folder}/trials"),
                     read(f"{folder}/fits"), folder)

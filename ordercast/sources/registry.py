@@ -10,6 +10,7 @@ and appended as new files; earlier rows are never rewritten.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -88,8 +89,8 @@ class ModelRegistry:
     def register(self, models: DataFrame, registered_at: dt.datetime) -> DataFrame:
         """Append one new version per model row; return the rows written."""
         new = next_versions(self.read(), models, registered_at)
-        staged = self.path.rstrip("/") + f"_staged/{registered_at:%Y%m%d_%H%M%S}"
-        new.write.mode("overwrite").parquet(staged)
+        staged = self.path.rstrip("/") + f"_staged/{uuid.uuid4().hex}"
+        new.write.mode("errorifexists").parquet(staged)
         written = self.spark.read.parquet(staged)
         self.append(written)
         return written

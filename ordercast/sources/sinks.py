@@ -2,6 +2,8 @@
 
 Each writer returns the table read back from where it was written, so a
 caller continues from the materialised copy rather than re-running the plan.
+Writers never replace an existing folder: jobs write every run to a fresh
+folder, so nothing a caller or an earlier run owns is removed.
 """
 
 from __future__ import annotations
@@ -12,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def write_parquet(df: DataFrame, path: str, partition_by=None, mode: str = "overwrite") -> DataFrame:
+def write_parquet(df: DataFrame, path: str, partition_by=None, mode: str = "errorifexists") -> DataFrame:
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -20,12 +22,12 @@ def write_parquet(df: DataFrame, path: str, partition_by=None, mode: str = "over
     return df.sparkSession.read.parquet(path)
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """CSV with a header row; row order is whatever ``df`` is sorted by."""
     df.write.mode(mode).option("header", True).csv(path)
 
 
-def write_json_report(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_json_report(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """One JSON document per row (reports are one row)."""
     df.coalesce(1).write.mode(mode).json(path)
 
@@ -33,7 +35,7 @@ def write_json_report(df: DataFrame, path: str, mode: str = "overwrite") -> None
 def write_json_text(spark, payload: dict, path: str) -> None:
     """Write a small driver-side dict (run metadata) as one JSON line."""
     spark.createDataFrame([(json.dumps(payload, default=str),)], "value string") \
-        .coalesce(1).write.mode("overwrite").text(path)
+        .coalesce(1).write.mode("errorifexists").text(path)
 
 
 def with_status(df: DataFrame, status: str) -> DataFrame:
