@@ -192,3 +192,16 @@ STEM_SQL = (r"regexp_replace(regexp_replace({col}, '^[\s\x{{0B}}\x{{85}}\p{{Z}}]
 SKU_NAME_STEMS_SQL = f"""
 SELECT sku_code, sku_name, {STEM_SQL.format(col='sku_name')} AS stem
 FROM sku_master"""
+
+LOAD_STAGE_COUNTS_SQL = "WITH" + DEDUP_LINES_CTE + """,
+dense AS (""" + MONTHLY_DEMAND_SQL + """),
+per_series AS (SELECT SkuName, count(*) AS n FROM dense GROUP BY 1)
+SELECT (SELECT count(*) FROM po_lines) AS input_rows,
+       (SELECT count(*) FROM po_lines) - (SELECT count(*) FROM scrubbed) AS blank_rows,
+       (SELECT count(*) FROM scrubbed) - (SELECT count(*) FROM typed) AS bad_quantity_rows,
+       (SELECT count(*) FROM typed) - (SELECT count(*) FROM dedup) AS duplicate_rows,
+       (SELECT count(*) FROM dedup) - (SELECT count(*) FROM lines) AS incomplete_rows,
+       (SELECT count(*) FROM lines) AS kept_lines,
+       (SELECT count(*) FROM per_series WHERE n >= 3) AS series_kept,
+       (SELECT count(*) FROM per_series WHERE n < 3) AS series_short,
+       (SELECT coalesce(sum(n), 0) FROM per_series WHERE n >= 3) AS feature_rows"""

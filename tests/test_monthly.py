@@ -27,6 +27,7 @@ CASES = [
     ("brand_monthly_features", monthly.brand_monthly_features, sql.BRAND_MONTHLY_FEATURES_SQL),
     ("quarantine_bad_lines", monthly.quarantine_bad_lines, sql.QUARANTINE_BAD_LINES_SQL),
     ("sku_name_stems", monthly.sku_name_stems, sql.SKU_NAME_STEMS_SQL),
+    ("load_stage_counts", monthly.load_stage_counts, sql.LOAD_STAGE_COUNTS_SQL),
 ]
 
 
