@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordercast.operators.joins import broadcast_if_small
+from ordercast.session import materialize
 
 HISTORY_DAYS = 30
 HORIZON_DAYS = 14
@@ -35,26 +36,24 @@ def holdout_split(panel: DataFrame, key: str, date_col: str = "order_date",
 
 
 def row_numbers(df: DataFrame, order_cols, name: str) -> DataFrame:
-    """Number rows 1, 2, ... in the order of ``order_cols``, which must be unique.
+    """Number rows 1, 2, ... in the order of ``order_cols``, ties in any order.
 
-    Avoids one global window (a single task): rows are range-partitioned and
-    sorted, each row's position inside its partition comes from
-    ``monotonically_increasing_id`` (partition id in the upper bits, row
-    index in the lower 33), and partition offsets come from a running sum
-    over the per-partition counts - a table with one row per partition,
+    Avoids one global window (a single task).  Rows are range-partitioned and
+    sorted, and each gets its partition and its position there.  That result is
+    checkpointed before the partitions are counted: planned again, the same rows
+    could be cut at other bounds.  The offsets, one row per partition, are
     broadcast back.
     """
+    columns = df.columns
     ordered = df.repartitionByRange(*order_cols).sortWithinPartitions(*order_cols)
-    tagged = (ordered.withColumn("_pid", F.spark_partition_id())
-              .withColumn("_row", F.monotonically_increasing_id()))
-    tagged = tagged.withColumn("_pos", F.col("_row") - F.shiftleft(F.col("_pid").cast("long"), 33))
-    sizes = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"))
-    offsets = sizes.withColumn(
-        "_offset", F.coalesce(F.sum("_size").over(
-            Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    coded = tagged.join(F.broadcast(offsets.select("_pid", "_offset")), "_pid")
-    return coded.withColumn(name, F.col("_offset") + F.col("_pos") + 1) \
-        .drop("_pid", "_row", "_pos", "_offset")
+    placed = materialize(ordered.select(
+        "*", F.spark_partition_id().alias("_pid"),
+        F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1).alias("_pos")))
+    sizes = placed.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"))
+    offsets = sizes.select("_pid", F.coalesce(F.sum("_size").over(
+        Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
+    return placed.join(F.broadcast(offsets), "_pid").select(
+        *columns, (F.col("_offset") + F.col("_pos") + 1).alias(name))
 
 
 def dictionary_codes(values: DataFrame, value_col: str, column_name: str) -> DataFrame:
