@@ -149,8 +149,12 @@ def detect_languages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def drop_unidentified(docs: DataFrame, learn: Column | None = None) -> DataFrame:
-    """Keep the documents whose text has an identifiable language; columns are unchanged."""
+    """Keep the documents whose text has an identifiable language; columns are unchanged.
+
+    Learns from ``lang``.  Without a label, every text with a letter stays.
+    """
     langs, table = learn_languages(docs if learn is None else docs.where(learn), "text", "lang")
-    # Letters decide a rejection here, so the texts need not leave the JVM twice.
+    if not langs:
+        langs, table = ["any"], np.zeros((TRIGRAMS, 1), np.float32)
     judged = identify(docs, "text", langs, table, docs.columns)
     return judged.where(F.col("lang_pred") != UNKNOWN).select(*docs.columns)

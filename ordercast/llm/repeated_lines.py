@@ -10,10 +10,10 @@ run goes if it is long enough.  Only hashes and positions are shuffled; texts mo
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ordercast.llm.common import WORD_PATTERN
+from ordercast.llm.common import WORD_PATTERN, read
 from ordercast.session import materialize
 
 #: Words of a gram, and words within which one gram is selected.
@@ -99,3 +99,8 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     joined = docs.join(runs, docs[id_col].eqNullSafe(F.col("doc_to_mend"))
                        & (F.xxhash64(docs[text_col]) == F.col("content_to_mend")), "left")
     return joined.select(*[mended.alias(c) if c == text_col else docs[c] for c in docs.columns])
+
+
+def deduplicate_passages(spark: SparkSession, root: str) -> DataFrame:
+    """All documents without the passages that repeat an earlier one."""
+    return drop_repeated_lines(read(spark, root, "documents")).select("doc_id", "text")
