@@ -48,3 +48,15 @@ def slices(frames: Iterator[pd.DataFrame], column: str, limit: int = 4 << 20
         edges = np.flatnonzero(np.diff(group)) + 1
         for a, b in zip([0, *edges], [*edges, len(frame)], strict=True):
             yield frame.iloc[a:b]
+
+
+def count_below(bounds: list, value: Column, inclusive: bool = False, step: int = 64) -> Column:
+    """How many of the sorted ``bounds`` are below ``value``; two short searches per row."""
+    if not bounds:
+        return F.lit(0)
+    test = (lambda x: x <= value) if inclusive else (lambda x: x < value)
+    whole = F.array(*map(F.lit, bounds))
+    if len(bounds) <= step:
+        return F.size(F.filter(whole, test))
+    before = F.size(F.filter(F.array(*map(F.lit, bounds[step - 1::step])), test)) * step
+    return before + F.size(F.filter(F.slice(whole, before + 1, F.lit(step)), test))
