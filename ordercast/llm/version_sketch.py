@@ -16,93 +16,99 @@ from ordercast.llm.common import blocks_for, count_below, read
 
 #: A paragraph ends at a line feed or at white space after a sentence's end.
 PARAGRAPH_END = r"\n+|(?<=[.!?。！？])\s+"
-#: Cells per hash function: in fingerprints, and on a retry.
-WIDTH, WIDER = 8, 64
-#: Hashes of both versions that one table of a comparison takes, and rounds of reading it.
-LOAD, ROUNDS = 16, 8
+#: Cells of a table for each of its three hash functions.
+WIDTH = 8
+#: Hashes of both versions that one table of a comparison takes, tables that a full one is
+#: made again with, and steps of reading a table, each over one function's cells.
+LOAD, RETRY, STEPS = 14, 6, 12
 #: Text that is compared in one range of ids.
 RANGE_BYTES = 8 << 20
 
 
 def paragraph_hashes(text: Column) -> Column:
-    """Hashes of a text's distinct paragraphs, none for an empty text."""
+    """A text's distinct paragraphs: hash, check value, and the bits of its three cells."""
     found = F.filter(F.split(text, PARAGRAPH_END), lambda p: p != "")
-    return F.array_distinct(F.transform(found, lambda p: F.xxhash64(p)))
+    place = lambda x, i: F.call_function("shiftleft", F.lit(1 << WIDTH * i), F.shiftrightunsigned(
+        x, 20 + 14 * i).bitwiseAND(WIDTH - 1).cast("int"))
+    return F.transform(F.array_distinct(F.transform(found, lambda p: F.xxhash64(p))), lambda x: F.struct(
+        x.alias("x"), F.hash(x).alias("check"), (place(x, 0) + place(x, 1) + place(x, 2)).alias("cells")))
 
 
-def in_cell(digest: Column, cell: Column, width: int) -> Column:
-    """Whether a hash belongs to a cell; each of the three functions has ``width`` cells."""
-    shift = (F.lit(20) + F.floor(cell / width) * 14).cast("int")
-    place = F.call_function("shiftrightunsigned", digest, shift).bitwiseAND(width - 1)
-    return place == cell % width
+def put(cells: Column, hashes: Column, count) -> Column:
+    """Put hashes into their cells, ``count`` times each; a cell's content is added up by bits."""
+    def one(cell: Column, item: Column) -> Column:
+        return F.struct((cell["n"] + count(item)).alias("n"), cell["x"].bitwiseXOR(item["x"]).alias("x"),
+                        cell["check"].bitwiseXOR(item["check"]).alias("check"),
+                        cell["cells"].bitwiseXOR(item["cells"]).alias("cells"), cell["bit"].alias("bit"))
 
+    return F.transform(cells, lambda cell: F.aggregate(
+        F.filter(hashes, lambda item: item["cells"].bitwiseAND(cell["bit"]) != 0), cell, one))
 
-def flip(cell: Column, digest: Column, count: Column) -> Column:
-    """The cell after ``digest`` is put in or, its count negated, taken out."""
-    return F.struct((cell["n"] + count).alias("n"), cell["x"].bitwiseXOR(digest).alias("x"),
-                    cell["check"].bitwiseXOR(F.hash(digest)).alias("check"))
 
+def empty_table() -> Column:
+    zero = F.lit(0)
+    return F.array(*[F.struct(zero.alias("n"), zero.cast("long").alias("x"), zero.alias("check"),
+                              zero.alias("cells"), F.lit(1 << i).alias("bit")) for i in range(3 * WIDTH)])
 
-def build_table(added: Column, removed: Column | None, width: int) -> Column:
-    """Table of the first hashes minus that of the second."""
-    empty = F.struct(F.lit(0).alias("n"), F.lit(0).cast("long").alias("x"), F.lit(0).alias("check"))
 
-    def cell(i: Column) -> Column:
-        put = lambda start, digests, count: F.aggregate(
-            F.filter(digests, lambda d: in_cell(d, i, width)), start, lambda c, d: flip(c, d, F.lit(count)))
-        filled = put(empty, added, 1)
-        return filled if removed is None else put(filled, removed, -1)
+def count_in_table(table: Column) -> Column:
+    """How many hashes a table of differences holds; null if it cannot be read."""
+    def step(state: Column, i: Column) -> Column:
+        # One function's cells never hold the same hash twice.
+        single = F.filter(F.slice(state["cells"], i * WIDTH + 1, WIDTH), lambda c: (
+            F.abs(c["n"]) == 1) & (c["check"] == F.hash(c["x"])))
+        return F.element_at(F.transform(F.array(single), lambda found: F.when(F.size(found) == 0, state).otherwise(
+            F.struct(put(state["cells"], found, lambda item: -item["n"]).alias("cells"),
+                     (state["found"] + F.size(found)).alias("found")))), 1)
 
-    return F.transform(F.sequence(F.lit(0), F.lit(3 * width - 1)), cell)
+    start = F.struct(table.alias("cells"), F.lit(0).alias("found"))
+    return F.aggregate(F.array(*[F.lit(i % 3) for i in range(STEPS)]), start, step, lambda end: F.when(
+        F.forall(end["cells"], lambda c: (c["n"] == 0) & (c["x"] == 0)), end["found"]))
 
 
-def read_table(table: Column, width: int) -> Column:
-    """How many hashes a table of differences holds; null if it cannot be read."""
-    def step(state: Column, _: Column) -> Column:
-        single = F.filter(state["cells"], lambda c: (F.abs(c["n"]) == 1) & (c["check"] == F.hash(c["x"])))
-        found = F.array_distinct(F.transform(single, lambda c: F.struct(c["x"].alias("x"), c["n"].alias("n"))))
+def split(a: Column, b: Column, tables: Column, by: str) -> Column:
+    """Deal the hashes of two versions into ``tables`` parts by the remainder of ``by``."""
+    def part(i: Column) -> Column:
+        own = lambda hashes: F.filter(hashes, lambda h: F.pmod(h[by], tables) == i)
+        return F.struct(own(a).alias("a"), own(b).alias("b"))
 
-        def take_out(found: Column) -> Column:
-            cells = F.transform(state["cells"], lambda c, i: F.aggregate(
-                F.filter(found, lambda f: in_cell(f["x"], i, width)), c, lambda c, f: flip(c, f["x"], -f["n"])))
-            return F.struct(cells.alias("cells"), (state["found"] + F.size(found)).alias("found"))
+    return F.transform(F.sequence(F.lit(0), tables - 1), part)
 
-        return F.element_at(F.transform(F.array(found), take_out), 1)
 
-    start = F.struct(table.alias("cells"), F.lit(0).alias("found"))
-    return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, step, lambda end: F.when(
-        F.forall(end["cells"], lambda c: (c["n"] == 0) & (c["x"] == 0)), end["found"]))
+def count_apart(part: Column) -> Column:
+    """Subtract the tables of two versions and count what is left."""
+    return count_in_table(put(put(empty_table(), part["a"], lambda _: F.lit(1)), part["b"], lambda _: F.lit(-1)))
+
+
+def total(parts: Column, count) -> Column:
+    return F.aggregate(parts, F.lit(0), lambda n, part: n + count(part))
 
 
 def differing(a: str, b: str) -> Column:
-    """Number of hashes that only one of two columns has.
+    """Number of paragraphs that only one of two versions has.
 
-    Long texts are compared in several tables, each for the hashes with one remainder.  What
-    even a wider table leaves unread is compared directly.
+    Long texts are compared in several tables, each for the hashes with one remainder.  A
+    table that cannot be read is made again with ``RETRY`` times the cells; what even that
+    leaves unread is compared directly.
     """
     tables = F.greatest(F.lit(1), F.ceil((F.size(a) + F.size(b)) / LOAD)).cast("int")
-
-    def part(i: Column) -> Column:
-        own = lambda digests: F.filter(digests, lambda d: F.pmod(d, tables) == i)
-        return F.struct(own(F.col(a)).alias("a"), own(F.col(b)).alias("b"))
-
-    return F.aggregate(F.transform(F.sequence(F.lit(0), tables - 1), part), F.lit(0), lambda n, p: n + F.coalesce(
-        read_table(build_table(p["a"], p["b"], WIDTH), WIDTH),
-        read_table(build_table(p["a"], p["b"], WIDER), WIDER),
-        F.size(F.array_except(p["a"], p["b"])) + F.size(F.array_except(p["b"], p["a"]))))
+    directly = lambda p: F.size(F.array_except(p["a"], p["b"])) + F.size(F.array_except(p["b"], p["a"]))
+    again = lambda p: total(split(p["a"], p["b"], F.lit(RETRY), "check"),
+                            lambda q: F.coalesce(count_apart(q), directly(q)))
+    return total(split(F.col(a), F.col(b), tables, "x"), lambda p: F.coalesce(count_apart(p), again(p)))
 
 
 def likeness(a: str, b: str) -> Column:
     """Shared among all distinct paragraphs of two versions; 1 if neither has any."""
     apart = differing(a, b)
-    total = F.size(a) + F.size(b)
-    return F.element_at(F.transform(F.array(apart), lambda d: F.when(total == 0, 1.0).otherwise(
-        (total - d) / (total + d))), 1)
+    both = F.size(a) + F.size(b)
+    return F.element_at(F.transform(F.array(apart), lambda d: F.when(both == 0, 1.0).otherwise(
+        (both - d) / (both + d))), 1)
 
 
-def fingerprint(digests: str) -> Column:
-    """The table of a text's hashes as a string."""
-    return F.array_join(F.transform(build_table(F.col(digests), None, WIDTH), lambda c: F.concat(
+def fingerprint(hashes: str) -> Column:
+    """The table of a text's paragraphs as a string."""
+    return F.array_join(F.transform(put(empty_table(), F.col(hashes), lambda _: F.lit(1)), lambda c: F.concat(
         F.hex(c["n"]), F.lit("-"), F.hex(c["x"]), F.lit("-"), F.hex(c["check"].bitwiseAND(0xFFFF)))), ".")
 
 
