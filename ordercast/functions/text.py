@@ -27,6 +27,9 @@ SERIAL_DAY = r"^[0-9]+(\.[0-9]+)?$"
 # Day zero of spreadsheet serial dates.
 SERIAL_EPOCH = _dt.date(1899, 12, 30)
 
+# The last serial day a spreadsheet can show, 9999-12-31.
+LAST_SERIAL_DAY = 2_958_465
+
 ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 ISO_DATETIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
@@ -55,15 +58,14 @@ def parse_order_timestamp(c: Column) -> Column:
     A plain unsigned number is a spreadsheet serial day (midnight of
     1899-12-30 plus its whole days; the fraction is dropped).  Text
     ``YYYY-MM-DD`` or ``YYYY-MM-DD HH:MM:SS`` naming a real moment parses to
-    that moment.  Anything else, impossible dates included, is null.
+    that moment, whatever the session's time zone.  Anything else, impossible
+    dates and serial days beyond the year 9999 included, is null.
     """
     serial_days = F.regexp_extract(c, r"^([0-9]+)", 1).try_cast("int")
+    serial_days = F.when(serial_days <= LAST_SERIAL_DAY, serial_days)
     serial = F.date_add(F.lit(SERIAL_EPOCH), serial_days).cast("timestamp_ntz")
-    day = F.try_to_timestamp(c, F.lit("yyyy-MM-dd")).cast("timestamp_ntz")
-    moment = F.try_to_timestamp(c, F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz")
     return (F.when(c.rlike(SERIAL_DAY), serial)
-            .when(c.rlike(ISO_DATE), day)
-            .when(c.rlike(ISO_DATETIME), moment))
+            .when(c.rlike(ISO_DATE) | c.rlike(ISO_DATETIME), c.try_cast("timestamp_ntz")))
 
 
 def file_stem(c: Column) -> Column:

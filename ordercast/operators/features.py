@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordercast.operators.joins import broadcast_if_small
 
 
 def add_calendar(df: DataFrame, date_col: str) -> DataFrame:
@@ -28,7 +27,7 @@ def add_holiday_flag(df: DataFrame, date_col: str, holidays: DataFrame,
     The holiday calendar is a bounded dimension (days x countries); it is
     broadcast after a size check, so the fact side is never shuffled for it.
     """
-    days = broadcast_if_small(holiday_dates(holidays, country).select(
+    days = (holiday_dates(holidays, country).select(
         F.col("date").alias("_hday")))
     joined = df.join(days, F.col(date_col).cast("date") == F.col("_hday"), "left")
     return joined.withColumn(flag_col, F.when(F.col("_hday").isNotNull(), 1).otherwise(0)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ordercast.functions.calendar import monday_weekday
 from ordercast.functions.text import parse_order_timestamp, parse_quantity
-from ordercast.operators.joins import broadcast_if_small
+from ordercast.session import materialize
 from ordercast.operators.resample import fill_period_gaps
 
 CANONICAL_NAMES = {"PONumber": "order_number", "OrderDate": "order_date", "SkuName": "product_id",
@@ -84,11 +84,12 @@ def daily_panel(ledger: DataFrame, key: str = "product_id", date_col: str = "ord
 
 def panel_from_daily(per_day: DataFrame, key: str, date_col: str = "order_date",
                      target: str = "quantity", static: str = "supplier") -> DataFrame:
+    per_day = materialize(per_day)
     dense = fill_period_gaps(per_day, [key], date_col, "day", zero_cols=(target,),
                              carry_cols=(static,))
     # Gap filling never extends a series before its first day, so the panel's
     # first day is the first day of the aggregated input.
-    first_day = broadcast_if_small(per_day.agg(F.min(date_col).alias("_first")), 1)
+    first_day = F.broadcast(per_day.agg(F.min(date_col).alias("_first")))
     d = F.col(date_col)
     return (dense.crossJoin(first_day)
             .select(key, date_col,
@@ -108,6 +109,6 @@ def brand_daily(ledger: DataFrame, catalogue: DataFrame) -> DataFrame:
     per_product = (ledger.groupBy("product_id", "order_date")
                    .agg(F.sum("quantity").alias("quantity"), F.min("supplier").alias("supplier")))
     names = catalogue.select(F.col("sku_name").alias("product_id"), "brand")
-    joined = per_product.join(broadcast_if_small(names), "product_id", "inner")
+    joined = per_product.join(names, "product_id", "inner")
     return (joined.groupBy("brand", "order_date")
             .agg(F.sum("quantity").alias("quantity"), F.min("supplier").alias("supplier")))

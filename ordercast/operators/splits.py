@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordercast.operators.joins import broadcast_if_small
 from ordercast.session import materialize
 
 HISTORY_DAYS = 30
@@ -29,8 +28,7 @@ def holdout_split(panel: DataFrame, key: str, date_col: str = "order_date",
     every task.
     """
     kept = keep_min_days(panel, key, min_days)
-    cutoff = broadcast_if_small(
-        kept.agg(F.date_sub(F.max(date_col), horizon).alias("_cutoff")), 1)
+    cutoff = F.broadcast(kept.agg(F.date_sub(F.max(date_col), horizon).alias("_cutoff")))
     return (kept.crossJoin(cutoff)
             .withColumn("training", F.col(date_col) <= F.col("_cutoff")).drop("_cutoff"))
 
@@ -80,7 +78,7 @@ def attach_code(df: DataFrame, codes: DataFrame, column_name: str, value_col: st
     """Look up ``value_col`` in the dictionary; unseen or null values get code 0."""
     lookup = codes.filter(F.col("column_name") == column_name).select(
         F.col("value").alias("_v"), F.col("code").alias(code_col))
-    joined = df.join(broadcast_if_small(lookup), F.col(value_col) == F.col("_v"), "left")
+    joined = df.join(lookup, F.col(value_col) == F.col("_v"), "left")
     return joined.withColumn(code_col, F.coalesce(F.col(code_col), F.lit(0))).drop("_v")
 
 

@@ -16,7 +16,6 @@ from ordercast.functions.metrics import FORECAST_QUANTILES, pinball
 from ordercast.functions.text import parse_order_timestamp
 from ordercast.operators import cleaning, panel, splits
 from ordercast.operators.features import holiday_dates
-from ordercast.operators.joins import broadcast_if_small
 from ordercast.session import materialize, run_dir
 from ordercast.sources import tables
 
@@ -28,17 +27,21 @@ LEDGER_SCHEMA = T.StructType([
 
 def ledger_frame(spark: SparkSession, root: str) -> DataFrame:
     """The daily ledger as a lazy plan."""
-    raw = tables.po_lines(spark, root)
+    raw = tables.read_table(spark, tables.table_path(root, "po_lines"), tables.ORDER_LINE_CELLS)
     return panel.build_ledger(cleaning.scrub_order_lines(raw))
 
 
 def write_ledger_csv(ledger: DataFrame, path: str) -> DataFrame:
-    """Write the ledger as CSV with a header, newest order_date first; read it back."""
+    """Write the ledger as CSV with a header, newest order_date first; read it back.
+
+    Quotes are doubled and cells may hold line breaks, so every text comes back as it was.
+    """
     (ledger.orderBy(F.col("order_date").desc())
-     .write.mode("errorifexists").option("header", True)
+     .write.mode("errorifexists").option("header", True).option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
     return (ledger.sparkSession.read.schema(LEDGER_SCHEMA).option("header", True)
+            .option("multiLine", True).option("escape", '"')
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .csv(path))
 
@@ -55,7 +58,7 @@ def daily_holiday_flags(spark: SparkSession, root: str, country: str = "PK") ->
     days = scrubbed.select(F.to_date(parse_order_timestamp(F.col("OrderDate"))).alias("d"))
     bounds = days.agg(F.min("d").alias("lo"), F.max("d").alias("hi"))
     calendar = bounds.select(F.explode(F.sequence("lo", "hi")).alias("date"))
-    hol = broadcast_if_small(holiday_dates(tables.load_table(spark, root, "holidays"), country))
+    hol = holiday_dates(tables.load_table(spark, root, "holidays"), country)
     out = calendar.join(hol, "date", "left")
     return out.select("date",
                       F.when(F.col("n_holidays").isNotNull(), 1).otherwise(0).cast("int")

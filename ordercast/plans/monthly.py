@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from ordercast.operators import cleaning
 from ordercast.operators.features import (add_calendar, add_holiday_flag, add_lags, add_rolling,
                                           holiday_dates)
-from ordercast.operators.joins import broadcast_if_small
 from ordercast.operators.resample import keep_long_series, resample_demand
 from ordercast.session import run_dir
 from ordercast.sources import tables
@@ -135,7 +134,7 @@ def brand_month_demand(lines: DataFrame, catalogue: DataFrame, freq: str = "mont
     from ordercast.operators.resample import demand_by_period, fill_period_gaps
     from ordercast.functions.calendar import period_end
     by_product = demand_by_period(lines, ["SkuName"], "OrderDate", "NoOfPItems", freq)
-    with_brand = by_product.join(broadcast_if_small(catalogue), "SkuName", "inner")
+    with_brand = by_product.join(catalogue, "SkuName", "inner")
     by_brand = with_brand.groupBy("brand", "_period").agg(F.sum("NoOfPItems").alias("NoOfPItems"))
     dense = fill_period_gaps(by_brand, ["brand"], "_period", freq, zero_cols=("NoOfPItems",))
     return dense.select("brand", period_end(F.col("_period"), freq).alias("OrderDate"),

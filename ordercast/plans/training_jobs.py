@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from ordercast.operators import training
 from ordercast.operators.features import holiday_dates
 from ordercast.operators.forecast import blend
-from ordercast.operators.joins import broadcast_if_small
 from ordercast.plans import monthly
 from ordercast.session import run_dir, shared_dir, ship_package
 from ordercast.sources import registry, storage, tables
@@ -288,7 +287,7 @@ def recursive_forecast(spark: SparkSession, root: str) -> DataFrame:
         Window.partitionBy(run.key).orderBy(F.col("OrderDate").desc()))).filter("_r <= 2")
         .groupBy(run.key).agg(F.max(F.when(F.col("_r") == 1, F.col("NoOfPItems"))).alias("v1"),
                               F.max(F.when(F.col("_r") == 2, F.col("NoOfPItems"))).alias("v2")))
-    hol = broadcast_if_small(holiday_dates(tables.load_table(spark, root, "holidays"))
+    hol = (holiday_dates(tables.load_table(spark, root, "holidays"))
                              .select(F.col("date").alias("ds"), F.lit(1).alias("_h")))
     future = future.join(hol, "ds", "left").withColumn("hol", F.coalesce("_h", F.lit(0)))
     wide = future.groupBy(run.key).pivot("step", [1, 2, 3]).agg(

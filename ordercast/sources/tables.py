@@ -10,8 +10,9 @@ from pyspark.sql import types as T
 ORDER_LINE_COLUMNS = ("PONumber", "OrderDate", "SkuName", "SupplierName", "NoOfPItems")
 
 # Raw order lines as delivered: every business cell is text.
+ORDER_LINE_CELLS = T.StructType([T.StructField(c, T.StringType()) for c in ORDER_LINE_COLUMNS])
 RAW_ORDER_LINES = T.StructType(
-    [T.StructField(c, T.StringType()) for c in ORDER_LINE_COLUMNS]
+    ORDER_LINE_CELLS.fields
     + [T.StructField("batch_file", T.StringType()),
        T.StructField("loaded_at", T.TimestampNTZType())])
 
