@@ -21,6 +21,7 @@ import math
 import zlib
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain, filterfalse
 
 import numpy as np
 import pandas as pd
@@ -34,7 +35,7 @@ from ordercast.session import materialize
 #: Context bytes, and how many of them the gathered upper part of the tree covers.
 DEPTH, UPPER = 5, 2
 #: Text per block; a block's grams and words are counted and answered together.
-BLOCK_BYTES = 12 << 20
+BLOCK_BYTES = 15 << 20
 #: Bytes of text turned into grams at a time.
 CHUNK = 2 << 20
 PAD = b"\n" * DEPTH
@@ -189,11 +190,18 @@ def code_lengths(keys: np.ndarray, tables: list) -> np.ndarray:
     return total
 
 
+def by_bucket(mix: np.ndarray, buckets: int) -> list[np.ndarray]:
+    """Positions of the entries that each bucket owns, in order."""
+    owner = ((mix * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(33)) % np.uint64(buckets)
+    order = np.argsort(owner, kind="stable")
+    return np.split(order, np.searchsorted(owner[order], np.arange(1, buckets, dtype=np.uint64)))
+
+
 def count_block(frame: pd.DataFrame, buckets: int) -> pd.DataFrame:
     """A block's distinct grams and words with their training counts, by owning bucket."""
     rows, keys, counts = [], [], []
     block = int(frame["block"].iloc[0])
-    words, n_train = Counter(), 0
+    words, unlearned, n_train = Counter(), set(), 0
     for learn in (True, False):
         texts = []
         for text in frame["text"][frame["learn"] == learn]:
@@ -202,7 +210,7 @@ def count_block(frame: pd.DataFrame, buckets: int) -> pd.DataFrame:
                 words.update(found)
                 n_train += len(found) + 1
             else:
-                words.update(dict.fromkeys(set(found) - words.keys(), 0))
+                unlearned.update(found)
             texts.append(b" ".join(found) + b"\n")
         for key, _ in grams(texts):
             k, n = distinct(key)
@@ -213,14 +221,11 @@ def count_block(frame: pd.DataFrame, buckets: int) -> pd.DataFrame:
                 keys, counts = [k], [n]
     k, n = merged(np.concatenate(keys), np.concatenate(counts))
     subtree = (k >> np.uint64(8)) & np.uint64((1 << 8 * (UPPER + 1)) - 1)
+    words.update(dict.fromkeys(list(filterfalse(words.__contains__, unlearned)), 0))
     w = np.fromiter(map(word_key, words), np.uint64, len(words))
     w, c = merged(w, np.fromiter(words.values(), np.int64, len(words)))
     for kind, key, count, mix in (("gram", k, n, subtree), ("word", w, c, w)):
-        owner = ((mix * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(33)) % np.uint64(buckets)
-        order = np.argsort(owner, kind="stable")
-        edges = np.searchsorted(owner[order], np.arange(buckets + 1, dtype=np.uint64))
-        for b in range(buckets):
-            pick = order[edges[b]:edges[b + 1]]
+        for b, pick in enumerate(by_bucket(mix, buckets)):
             if len(pick):
                 rows.append((kind, b, block, pack(key[pick]), pack(count[pick])))
     rows.append(("tokens", 0, block, b"", pack(np.array([n_train]))))
@@ -264,39 +269,57 @@ def answer(frames: Iterator[pd.DataFrame], upper) -> Iterator[pd.DataFrame]:
             values = code_lengths(keys, grow(keys, counts)[0] + upper.value)
         for block, own in zip(asked["block"], asked["keys"], strict=True):
             found = values[np.searchsorted(keys, unpack(own, np.uint64))]
-            yield pd.DataFrame({"block": [block], "kind": [kind], "keys": [own],
-                                "values": [found.astype(np.float32 if kind == "gram" else np.int64)
-                                           .tobytes()]})
+            # The block can list its words again as it sent them; grams would take it longer.
+            gram = kind == "gram"
+            yield pd.DataFrame({"block": [block], "kind": [kind], "bucket": [asked["bucket"].iloc[0]],
+                                "keys": [own if gram else b""],
+                                "values": [found.astype(np.float32).tobytes() if gram
+                                           else pack(found.astype(np.int64))]})
+
 
+class Lookup:
+    """Values by key for many keys at once: a table by hash, and a search for what it lacks."""
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray):
+        order = np.argsort(keys)
+        self.keys, self.values = keys[order], values[order]
+        self.shift = np.uint64(64 - max(4, (4 * len(keys)).bit_length()))
+        self.table = np.zeros(1 << int(64 - self.shift), np.int32)
+        self.table[self.slot(self.keys)] = np.arange(len(keys))
 
-def score_block(docs: pd.DataFrame, answers: pd.DataFrame, n: int, v: int, ends: int
+    def slot(self, keys: np.ndarray) -> np.ndarray:
+        return (keys * np.uint64(0x9E3779B97F4A7C15)) >> self.shift
+
+    def __getitem__(self, keys: np.ndarray) -> np.ndarray:
+        at = self.table[self.slot(keys)]
+        other = np.flatnonzero(self.keys[at] != keys)
+        at[other] = np.searchsorted(self.keys, keys[other])
+        return self.values[at]
+
+
+def score_block(docs: pd.DataFrame, answers: pd.DataFrame, buckets: int, n: int, v: int, ends: int
                 ) -> pd.DataFrame:
     """Score the texts of one block with the answers to its questions."""
-    found = {}
-    for kind, dtype in (("gram", np.float32), ("word", np.int64)):
-        own = answers[answers["kind"] == kind]
-        keys = np.concatenate([unpack(x, np.uint64) for x in own["keys"]] or [np.zeros(0, np.uint64)])
-        values = np.concatenate([np.frombuffer(x, dtype) for x in own["values"]]
-                                or [np.zeros(0, dtype)])
-        order = np.argsort(keys)
-        found[kind] = keys[order], values[order]
-    keys, lengths = found["gram"]
+    grams_of, words_in = answers[answers["kind"] == "gram"], answers[answers["kind"] == "word"]
+    lengths = Lookup(np.concatenate([unpack(x, np.uint64) for x in grams_of["keys"]]),
+                     np.concatenate([np.frombuffer(x, np.float32) for x in grams_of["values"]]))
     split = [words_of(t) for t in docs["text"]]
-    words = list(set().union(*split))
-    at = np.searchsorted(found["word"][0], np.fromiter(map(word_key, words), np.uint64, len(words)))
-    counts = found["word"][1][at] if len(words) else np.zeros(0, np.int64)
-    known = dict(zip(words, (counts > 0).tolist(), strict=True))
-    logs = dict(zip(words, np.log10((counts + 1) / (n + v + 1)).tolist(), strict=True))
+    sizes = np.array([len(x) for x in split])
+    owner = np.repeat(np.arange(len(docs)), sizes)
+    place = {w: i for i, w in enumerate(set(chain.from_iterable(split)))}
+    hashes, back = np.unique(np.fromiter(map(word_key, place), np.uint64, len(place)), return_inverse=True)
+    counts, owned_by = np.zeros(len(hashes), np.int64), by_bucket(hashes, buckets)
+    for bucket, values in zip(words_in["bucket"], words_in["values"], strict=True):
+        counts[owned_by[bucket]] = unpack(values, np.int64)
+    counts = counts[back][np.fromiter(map(place.__getitem__, chain.from_iterable(split)), np.int64, len(owner))]
     bits = np.zeros(len(docs))
-    for key, owner in grams([b" ".join(x) + b"\n" for x in split]):
-        bits += np.bincount(owner, lengths[np.searchsorted(keys, key)], len(docs))
-    end = math.log10((ends + 1) / (n + v + 1))
+    for key, text in grams([b" ".join(x) + b"\n" for x in split]):
+        bits += np.bincount(text, lengths[key], len(docs))
+    sum_up = lambda values: np.bincount(owner, values, len(docs))
     return pd.DataFrame({
-        "id": docs["id"], "held_out": ~docs["learn"].astype(bool),
-        "n_tokens": [len(x) + 1 for x in split],
-        "n_known": [sum(map(known.__getitem__, x)) + (ends > 0) for x in split],
-        "train_tokens": n,
-        "base_score": [math.fsum(map(logs.__getitem__, x)) + end for x in split],
+        "id": docs["id"], "held_out": ~docs["learn"].astype(bool), "n_tokens": sizes + 1,
+        "n_known": sum_up(counts > 0).astype(np.int64) + (ends > 0), "train_tokens": n,
+        "base_score": sum_up(np.log10((counts + 1) / (n + v + 1))) + math.log10((ends + 1) / (n + v + 1)),
         "score": -bits * math.log10(2),
         "bits_per_byte": bits / [sum(map(len, x)) + max(len(x), 1) for x in split]})
 
@@ -333,11 +356,11 @@ def score_texts(docs: DataFrame, id_col: str, text_col: str, learn: Column) -> D
              for bit in range(8)]
     upper = spark.sparkContext.broadcast(climb(trees, UPPER, 0)[0])
     answers = asked.mapInPandas(lambda frames: answer(frames, upper),
-                                "block int, kind string, keys binary, values binary")
+                                "block int, kind string, bucket int, keys binary, values binary")
     out = (f"id {docs.schema[id_col].dataType.simpleString()}, held_out boolean, n_tokens long, "
            "n_known long, train_tokens long, base_score double, score double, bits_per_byte double")
     return (rows.groupBy("block").cogroup(answers.groupBy("block"))
-            .applyInPandas(lambda d, a: score_block(d, a, n, v, ends), out)
+            .applyInPandas(lambda d, a: score_block(d, a, blocks, n, v, ends), out)
             .withColumnRenamed("id", id_col))
 
 
