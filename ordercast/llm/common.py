@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ordercast.session import ship_package
 
@@ -38,16 +41,39 @@ def blocks_for(df: DataFrame, text: str, block_bytes: int) -> int:
     return max(1, math.ceil(total / block_bytes))
 
 
-def slices(frames: Iterator[pd.DataFrame], column: str, limit: int = 4 << 20
-           ) -> Iterator[pd.DataFrame]:
-    """Cut batches so that each holds about ``limit`` bytes of ``column`` or one long row."""
+def cuts(sizes: np.ndarray, limit: int = 4 << 20) -> Iterator[tuple[int, int]]:
+    """Ranges of rows that hold about ``limit`` bytes, or one long row, each."""
+    edges = np.flatnonzero(np.diff(np.cumsum(sizes) // limit)) + 1
+    yield from zip([0, *edges.tolist()], [*edges.tolist(), len(sizes)], strict=True)
+
+
+def slices(frames: Iterator[pd.DataFrame], column: str) -> Iterator[pd.DataFrame]:
+    """Cut batches so that the texts in ``column`` are few at a time."""
     for frame in frames:
-        if frame.empty:
-            continue
-        group = np.cumsum(frame[column].str.len().to_numpy()) // limit
-        edges = np.flatnonzero(np.diff(group)) + 1
-        for a, b in zip([0, *edges], [*edges, len(frame)], strict=True):
-            yield frame.iloc[a:b]
+        if len(frame):
+            for a, b in cuts(frame[column].str.len().to_numpy()):
+                yield frame.iloc[a:b]
+
+
+def map_texts(df: DataFrame, text: str, judge: Callable[[list[str]], list], added: T.StructType
+              ) -> DataFrame:
+    """Append the columns that ``judge`` gives for a list of texts, null read as empty.
+
+    The columns of ``df`` pass unchanged, whatever their names and types.
+    """
+    names = [f"column_{i}" for i in range(len(df.columns))]
+    rows = df.select("*", F.coalesce(text, F.lit("")).alias("read")).toDF(*names, "read")
+    out = T.StructType([*rows.schema.fields[:-1], *[T.StructField(f"added_{f.name}", f.dataType) for f in added]])
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                for a, b in cuts(pc.binary_length(batch.column(len(names))).to_numpy()):
+                    part = batch.slice(a, b - a)
+                    found = judge(part.column(len(names)).to_pylist())
+                    yield pa.RecordBatch.from_arrays([*part.columns[:-1], *map(pa.array, found)], names=out.names)
+
+    return ready(rows).mapInArrow(apply, out).toDF(*df.columns, *added.names)
 
 
 def count_below(bounds: list, value: Column, inclusive: bool = False, step: int = 64) -> Column:

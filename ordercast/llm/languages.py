@@ -15,8 +15,9 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from ordercast.llm.common import read, ready, slices
+from ordercast.llm.common import map_texts, read, ready, slices
 
 #: Hashed trigrams; the model has this many numbers per language.
 TRIGRAMS = 1 << 16
@@ -113,31 +114,27 @@ def choose_languages(table: np.ndarray, texts: list[list[str]]) -> np.ndarray:
     return share
 
 
-def identify(docs: DataFrame, text_col: str, langs: list[str], table: np.ndarray,
-             keep: list[str]) -> DataFrame:
-    """Predict the language of every text; the columns ``keep`` are carried along.
+def identify(docs: DataFrame, text_col: str, langs: list[str], table: np.ndarray) -> DataFrame:
+    """Predict the language of every text; adds ``lang_pred`` and ``score`` to the columns.
 
     ``lang_pred`` is the main language of the mixture and ``score`` its proportion.
     ``und`` with score 0 where a text is null or has no letter, or nothing was learned.
     """
-    model = ready(docs).sparkSession.sparkContext.broadcast((langs, table))
+    model = docs.sparkSession.sparkContext.broadcast((langs, table))
 
-    def predict(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def predict(texts: list[str]) -> list:
         names, likelihoods = model.value
-        for frame in slices(frames, "text_to_read"):
-            words = [letter_words(t) for t in frame["text_to_read"]]
-            known = [i for i, w in enumerate(words) if w and names]
-            best, score = [UNKNOWN] * len(words), np.zeros(len(words))
-            if known:
-                share = choose_languages(likelihoods, [words[i] for i in known])
-                score[known] = np.clip(share.max(axis=1), 0, 1)
-                for i, k in zip(known, share.argmax(axis=1), strict=True):
-                    best[i] = names[k]
-            yield frame[keep].assign(lang_pred=best, score=score)
-
-    rows = docs.select(*keep, F.coalesce(F.col(text_col), F.lit("")).alias("text_to_read"))
-    out = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*keep).schema)
-    return rows.mapInPandas(predict, f"{out}, lang_pred string, score double")
+        words = [letter_words(t) for t in texts]
+        known = [i for i, w in enumerate(words) if w and names]
+        best, score = [UNKNOWN] * len(words), np.zeros(len(words))
+        if known:
+            share = choose_languages(likelihoods, [words[i] for i in known])
+            score[known] = np.clip(share.max(axis=1), 0, 1)
+            for i, k in zip(known, share.argmax(axis=1), strict=True):
+                best[i] = names[k]
+        return [best, score]
+
+    return map_texts(docs, text_col, predict, T.StructType().add("lang_pred", "string").add("score", "double"))
 
 
 def detect_languages(spark: SparkSession, root: str) -> DataFrame:
@@ -145,7 +142,7 @@ def detect_languages(spark: SparkSession, root: str) -> DataFrame:
     docs = read(spark, root, "documents").withColumn(
         "held_out", F.crc32(F.col("doc_id").cast("string")) % 3 == 1)
     langs, table = learn_languages(docs.where("not held_out"), "text", "lang")
-    return identify(docs, "text", langs, table, ["doc_id", "held_out"])
+    return identify(docs.select("doc_id", "held_out", "text"), "text", langs, table).drop("text")
 
 
 def drop_unidentified(docs: DataFrame, learn: Column | None = None) -> DataFrame:
@@ -156,5 +153,6 @@ def drop_unidentified(docs: DataFrame, learn: Column | None = None) -> DataFrame
     langs, table = learn_languages(docs if learn is None else docs.where(learn), "text", "lang")
     if not langs:
         langs, table = ["any"], np.zeros((TRIGRAMS, 1), np.float32)
-    judged = identify(docs, "text", langs, table, docs.columns)
-    return judged.where(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
+    judged = identify(docs, "text", langs, table)
+    names = [f"column_{i}" for i in range(len(judged.columns))]
+    return judged.toDF(*names).where(F.col(names[-2]) != UNKNOWN).select(names[:-2]).toDF(*docs.columns)

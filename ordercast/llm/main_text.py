@@ -10,14 +10,12 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
 from html import unescape
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from ordercast.llm.common import read, ready, slices
+from ordercast.llm.common import map_texts, read
 
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*"|'[^']*')*+>|[^>]*(?:>|\Z))"""
                    r"""|<[!?/][^>]*(?:>|\Z)|[^<]+|<""", re.S)
@@ -186,14 +184,13 @@ def extract_main_text(pages: DataFrame, html_col: str, keep: list[str]) -> DataF
 
     Null, empty and textless pages give an empty text; repeated rows give a row each.
     """
-    def extract(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in slices(frames, "page_to_read"):
-            texts = [main_text(html) for html in frame["page_to_read"]]
-            yield frame[keep].assign(text=texts, n_chars=[len(t) for t in texts])
-
-    rows = ready(pages).select(*keep, F.coalesce(html_col, F.lit("")).alias("page_to_read"))
-    kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pages.select(*keep).schema)
-    return rows.mapInPandas(extract, f"{kept}, text string, n_chars long")
+    def extract(htmls: list[str]) -> list:
+        texts = [main_text(html) for html in htmls]
+        return [texts, [len(t) for t in texts]]
+
+    found = map_texts(pages.select(*keep, html_col), html_col, extract,
+                      T.StructType().add("text", "string").add("n_chars", "long"))
+    return found.drop(html_col)
 
 
 def page_texts(spark: SparkSession, root: str) -> DataFrame:

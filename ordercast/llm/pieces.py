@@ -28,7 +28,7 @@ SPACE = "▁"
 #: A space run belongs to the word after it; pieces never cross from a word to a space.
 UNITS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 #: Encodings of words that a worker remembers, and the longest such word.
-REMEMBERED, LONGEST = 300_000, 60
+REMEMBERED, LONGEST = 800_000, 60
 
 
 class PieceTransducer:
