@@ -28,7 +28,7 @@ def _all_null(cols) -> Column:
     return cond
 
 
-def _any_null(cols) -> Column:
+def any_null(cols) -> Column:
     cond = F.lit(False)
     for c in cols:
         cond = cond | F.col(c).isNull()
@@ -70,6 +70,20 @@ def type_order_lines(scrubbed: DataFrame) -> DataFrame:
             .withColumn("OrderDate", parse_order_timestamp(F.col("OrderDate"))))
 
 
+def staged_lines(raw: DataFrame) -> DataFrame:
+    """Every raw line with typed cells and the ``stage`` it gets to.
+
+    ``blank`` lines are dropped by ``scrub_order_lines``, ``bad_quantity`` lines by
+    ``type_order_lines``, and ``typed`` lines pass both.
+    """
+    trimmed = trim_cells(raw).withColumn("_blank", _all_null(BUSINESS))
+    typed = nullify_token_cells(trimmed).withColumns({
+        "NoOfPItems": parse_quantity(F.col("NoOfPItems")), "OrderDate": parse_order_timestamp(F.col("OrderDate"))})
+    stage = (F.when(F.col("_blank"), "blank").when(F.col("NoOfPItems").isNull(), "bad_quantity")
+             .otherwise("typed"))
+    return typed.withColumn("stage", stage).drop("_blank")
+
+
 def dedup_order_lines(typed: DataFrame, value_cols=BUSINESS,
                       order_cols=("loaded_at", "batch_file")) -> DataFrame:
     """Keep one row per group equal in ``value_cols`` (two nulls are equal).
@@ -87,7 +101,7 @@ def dedup_order_lines(typed: DataFrame, value_cols=BUSINESS,
 
 def drop_incomplete(df: DataFrame, cols=BUSINESS) -> DataFrame:
     """Drop rows with a null in any of ``cols``."""
-    return df.filter(~_any_null(cols))
+    return df.filter(~any_null(cols))
 
 
 def model_ready_lines(raw: DataFrame) -> DataFrame:
@@ -115,7 +129,7 @@ def quarantine_order_lines(raw: DataFrame) -> DataFrame:
                                F.when(F.col("_blank"), F.lit("blank"))
                                .when(F.col("_qty").isNull(), F.lit("bad_quantity"))
                                .when(F.col("_ts").isNull(), F.lit("bad_date"))
-                               .when(_any_null(["PONumber", "SkuName", "SupplierName"]),
+                               .when(any_null(["PONumber", "SkuName", "SupplierName"]),
                                      F.lit("missing_field"))))
     # Among lines passing every check, all but the earliest of a group are duplicates.
     # Lines of one delivery that type alike but were written differently (a serial

@@ -67,9 +67,24 @@ def build_ledger(scrubbed: DataFrame) -> DataFrame:
     return fill_ledger_calendar(ledger_lines(scrubbed)).select(*LEDGER_COLUMNS)
 
 
-def daily_panel(ledger: DataFrame, key: str = "product_id", date_col: str = "order_date",
+def ledger_by_day(lines: DataFrame) -> DataFrame:
+    """The ledger of ``lines`` summed to one row per (product_id, order_date).
+
+    ``quantity`` is the day's sum, ``supplier`` its smallest and ``n_rows`` its ledger rows.
+    The lines are read once: the days without any come from the sums.
+    """
+    sums = materialize(lines.groupBy("product_id", "order_date").agg(
+        F.sum("quantity").alias("quantity"), F.min("supplier").alias("supplier"),
+        F.count(F.lit(1)).alias("n_rows")))
+    fillers = filler_days(sums).select(
+        F.lit(LEDGER_DEFAULTS["product_id"]).alias("product_id"), "order_date", F.lit(0.0).alias("quantity"),
+        F.lit(LEDGER_DEFAULTS["supplier"]).alias("supplier"), F.lit(1).cast("long").alias("n_rows"))
+    return sums.unionByName(fillers)
+
+
+def daily_panel(per_day: DataFrame, key: str = "product_id", date_col: str = "order_date",
                 target: str = "quantity", static: str = "supplier") -> DataFrame:
-    """Dense daily panel per series from ledger rows keyed by ``key``.
+    """Dense daily panel per series from one row per ``key`` and day.
 
     One row per series and day from its first to its last day: the target is
     the day's sum (0 on empty days) floored at 0; the static attribute is the
@@ -77,14 +92,7 @@ def daily_panel(ledger: DataFrame, key: str = "product_id", date_col: str = "ord
     counts days from the panel's first day, ``dayofweek`` runs Monday 0 to
     Sunday 6.
     """
-    per_day = (ledger.groupBy(key, date_col)
-               .agg(F.sum(target).alias(target), F.min(static).alias(static)))
-    return panel_from_daily(per_day, key, date_col, target, static)
-
-
-def panel_from_daily(per_day: DataFrame, key: str, date_col: str = "order_date",
-                     target: str = "quantity", static: str = "supplier") -> DataFrame:
-    per_day = materialize(per_day)
+    per_day = per_day.select(key, date_col, target, static)
     dense = fill_period_gaps(per_day, [key], date_col, "day", zero_cols=(target,),
                              carry_cols=(static,))
     # Gap filling never extends a series before its first day, so the panel's
@@ -100,15 +108,9 @@ def panel_from_daily(per_day: DataFrame, key: str, date_col: str = "order_date",
                     F.month(d).cast("int").alias("month")))
 
 
-def brand_daily(ledger: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Ledger rows summed per (brand, day) via an exact product-name match.
-
-    The ledger is first reduced to one row per (product, day), so the
-    catalogue join never sees the raw lines of a hot product.
-    """
-    per_product = (ledger.groupBy("product_id", "order_date")
-                   .agg(F.sum("quantity").alias("quantity"), F.min("supplier").alias("supplier")))
+def brand_daily(per_product: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Daily product sums added up per brand, by an exact product-name match."""
     names = catalogue.select(F.col("sku_name").alias("product_id"), "brand")
-    joined = per_product.join(names, "product_id", "inner")
-    return (joined.groupBy("brand", "order_date")
+    return (per_product.join(names, "product_id")
+            .groupBy("brand", "order_date")
             .agg(F.sum("quantity").alias("quantity"), F.min("supplier").alias("supplier")))

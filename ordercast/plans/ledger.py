@@ -1,8 +1,8 @@
 """Daily ledger, daily panels and the global forecaster's sample preparation.
 
 Plan shape: the ledger is a projection of the scrubbed lines plus a union of
-filler days; the panel aggregates it once per (series, day) and shuffles by
-series once for gap filling.  Holdout flags, windows, scales and codes are
+filler days.  The panels read the lines once, summed per (product, day), and
+shuffle those sums by series for gap filling.  Holdout flags, windows, scales and codes are
 windows over that same series partitioning.
 """
 
@@ -25,10 +25,19 @@ LEDGER_SCHEMA = T.StructType([
     T.StructField("quantity", T.DoubleType())])
 
 
+def scrubbed_cells(spark: SparkSession, root: str) -> DataFrame:
+    raw = tables.read_table(spark, tables.table_path(root, "po_lines"), tables.ORDER_LINE_CELLS)
+    return cleaning.scrub_order_lines(raw)
+
+
 def ledger_frame(spark: SparkSession, root: str) -> DataFrame:
     """The daily ledger as a lazy plan."""
-    raw = tables.read_table(spark, tables.table_path(root, "po_lines"), tables.ORDER_LINE_CELLS)
-    return panel.build_ledger(cleaning.scrub_order_lines(raw))
+    return panel.build_ledger(scrubbed_cells(spark, root))
+
+
+def ledger_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """The daily ledger summed per product and day."""
+    return panel.ledger_by_day(panel.ledger_lines(scrubbed_cells(spark, root)))
 
 
 def write_ledger_csv(ledger: DataFrame, path: str) -> DataFrame:
@@ -68,14 +77,13 @@ def daily_holiday_flags(spark: SparkSession, root: str, country: str = "PK") ->
 
 def daily_panel(spark: SparkSession, root: str) -> DataFrame:
     """Dense daily panel per product (filler rows form the ``No Product`` series)."""
-    return panel.daily_panel(ledger_frame(spark, root))
+    return panel.daily_panel(ledger_by_day(spark, root))
 
 
 def brand_daily_panel(spark: SparkSession, root: str) -> DataFrame:
     """Dense daily panel per catalogue brand."""
-    per_day = panel.brand_daily(ledger_frame(spark, root),
-                                tables.load_table(spark, root, "sku_master"))
-    return panel.panel_from_daily(per_day, "brand")
+    per_day = panel.brand_daily(ledger_by_day(spark, root), tables.load_table(spark, root, "sku_master"))
+    return panel.daily_panel(materialize(per_day), "brand")
 
 
 def _split(spark: SparkSession, root: str) -> DataFrame:
@@ -147,13 +155,13 @@ def quantile_loss_naive(spark: SparkSession, root: str) -> DataFrame:
 
 def panel_stage_counts(spark: SparkSession, root: str) -> DataFrame:
     """One row of counts for each data-preparation stage of the global forecaster."""
-    ledger = ledger_frame(spark, root)
-    pnl = panel.daily_panel(ledger)
-    split = splits.holdout_split(pnl, "product_id")
+    per_day = ledger_by_day(spark, root)
+    pnl = materialize(panel.daily_panel(per_day))
+    split = materialize(splits.holdout_split(pnl, "product_id"))
     train = splits.window_samples(split, "product_id")
     valid = splits.last_windows(split, "product_id")
     parts = [
-        ledger.agg(F.count(F.lit(1)).alias("ledger_rows")),
+        per_day.agg(F.coalesce(F.sum("n_rows"), F.lit(0)).alias("ledger_rows")),
         pnl.agg(F.count_distinct("product_id").alias("panel_products"),
                 F.count(F.lit(1)).alias("panel_rows")),
         split.agg(F.count_distinct("product_id").alias("kept_products"),

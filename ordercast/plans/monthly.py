@@ -151,36 +151,31 @@ def quarantine_bad_lines(spark: SparkSession, root: str, out_dir: str | None = N
 def load_stage_counts(spark: SparkSession, root: str) -> DataFrame:
     """One row of run statistics for the monthly feature job's stages.
 
-    Every count comes from one pass per stage boundary, expressed as
-    aggregates; nothing is collected to the driver.
+    The lines are read once and counted per distinct typed line.  A series has a row for
+    every month from its first to its last, so its feature rows follow from those two.
     """
-    raw = tables.po_lines(spark, root)
-    scrubbed = cleaning.scrub_order_lines(raw)
-    typed = cleaning.type_order_lines(scrubbed)
-    deduped = cleaning.dedup_order_lines(typed)
-    kept = cleaning.drop_incomplete(deduped)
-    demand = resample_demand(kept, ["SkuName"], "OrderDate", "NoOfPItems", "month")
-    per_series = demand.groupBy("SkuName").agg(F.count(F.lit(1)).alias("n"))
-    series = per_series.agg(F.count_if(F.col("n") >= 3).alias("series_kept"),
-                            F.count_if(F.col("n") < 3).alias("series_short"),
-                            F.sum(F.when(F.col("n") >= 3, F.col("n")).otherwise(0))
-                            .alias("feature_rows"))
-    c_raw = raw.agg(F.count(F.lit(1)).alias("input_rows"))
-    c_scrub = scrubbed.agg(F.count(F.lit(1)).alias("after_blank"))
-    c_typed = typed.agg(F.count(F.lit(1)).alias("after_typed"))
-    c_dedup = deduped.agg(F.count(F.lit(1)).alias("after_dedup"))
-    c_kept = kept.agg(F.count(F.lit(1)).alias("kept_lines"))
-    row = c_raw.crossJoin(c_scrub).crossJoin(c_typed).crossJoin(c_dedup).crossJoin(c_kept) \
-        .crossJoin(series)
-    return row.select(
-        F.col("input_rows").cast("bigint"),
-        (F.col("input_rows") - F.col("after_blank")).cast("bigint").alias("blank_rows"),
-        (F.col("after_blank") - F.col("after_typed")).cast("bigint").alias("bad_quantity_rows"),
-        (F.col("after_typed") - F.col("after_dedup")).cast("bigint").alias("duplicate_rows"),
-        (F.col("after_dedup") - F.col("kept_lines")).cast("bigint").alias("incomplete_rows"),
-        F.col("kept_lines").cast("bigint"),
-        F.col("series_kept").cast("bigint"), F.col("series_short").cast("bigint"),
-        F.coalesce(F.col("feature_rows"), F.lit(0)).cast("bigint").alias("feature_rows"))
+    lines = cleaning.staged_lines(tables.po_lines(spark, root)).groupBy("stage", *cleaning.BUSINESS).agg(
+        F.count(F.lit(1)).alias("n"))
+    complete = ~cleaning.any_null(cleaning.BUSINESS)
+    month = F.when(complete, F.year("OrderDate") * 12 + F.month("OrderDate"))
+    series = lines.groupBy("stage", "SkuName").agg(
+        F.sum("n").alias("n"), F.count(F.lit(1)).alias("distinct"), F.count_if(complete).alias("kept"),
+        (F.max(month) - F.min(month) + 1).alias("months"))
+    typed, long = F.col("stage") == "typed", F.col("months") >= 3
+    series = series.withColumn("months", F.when(typed, F.col("months")))
+
+    def total(value, where=F.lit(True)):
+        return F.coalesce(F.sum(F.when(where, value)), F.lit(0)).cast("bigint")
+
+    return series.agg(
+        total(F.col("n")).alias("input_rows"),
+        total(F.col("n"), F.col("stage") == "blank").alias("blank_rows"),
+        total(F.col("n"), F.col("stage") == "bad_quantity").alias("bad_quantity_rows"),
+        total(F.col("n") - F.col("distinct"), typed).alias("duplicate_rows"),
+        total(F.col("distinct") - F.col("kept"), typed).alias("incomplete_rows"),
+        total(F.col("kept"), typed).alias("kept_lines"),
+        F.count_if(long).alias("series_kept"), F.count_if(~long).alias("series_short"),
+        total(F.col("months"), long).alias("feature_rows"))
 
 
 def sku_name_stems(spark: SparkSession, root: str) -> DataFrame:
