@@ -5,7 +5,7 @@ per-item diagnostics and the one-row report over it.
 """
 
 from ordercast.plans.ledger_sql import LEDGER_CTE
-from ordercast.plans.monthly_sql import MONTHLY_FEATURES_SQL
+from ordercast.plans.monthly_sql import DAILY_DEMAND_SQL, MONTHLY_FEATURES_SQL
 
 _ITEM_CTES = """
 r AS (SELECT * FROM src WHERE ts IS NOT NULL AND i IS NOT NULL),
@@ -109,6 +109,16 @@ READINESS_REPORT_FEATURES_SQL = "WITH feats AS (" + MONTHLY_FEATURES_SQL + """),
 src AS (SELECT SkuName AS i, CAST(OrderDate AS TIMESTAMP) AS ts, NoOfPItems AS y FROM feats),""" \
     + _ITEM_CTES + _REPORT
 
+_PRODUCT_DAYS = "WITH d AS (" + DAILY_DEMAND_SQL + """),
+src AS (SELECT SkuName AS i, CAST(order_day AS TIMESTAMP) AS ts, NoOfPItems AS y FROM d),"""
+_BRAND_DAYS = "WITH d AS (" + DAILY_DEMAND_SQL + """),
+b AS (SELECT sku_name, arg_min(brand, sku_code) AS brand FROM sku_master GROUP BY 1),
+src AS (SELECT brand AS i, CAST(order_day AS TIMESTAMP) AS ts, sum(NoOfPItems) AS y
+        FROM d JOIN b ON sku_name = SkuName GROUP BY ALL),"""
+
+BRAND_READINESS_REPORT_SQL = "SELECT 'product' AS level, * FROM (" + _PRODUCT_DAYS + _ITEM_CTES + _REPORT \
+    + ") UNION ALL SELECT 'brand', * FROM (" + _BRAND_DAYS + _ITEM_CTES + _REPORT + ")"
+
 READINESS_RECOMMENDATIONS_SQL = "WITH report AS (" + READINESS_REPORT_SQL + """)
 SELECT list_filter([
          CASE WHEN target_missing_rate > 0 THEN 'Impute or drop missing target values per series.' END,

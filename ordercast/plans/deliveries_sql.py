@@ -5,6 +5,7 @@ per-delivery ledgers partitioned by ``batch_file``, the latest delivery per
 key; first arrivals of repeated lines; scan totals per clock hour.
 """
 
+from ordercast.plans.ledger_sql import DAILY_LEDGER_SQL
 from ordercast.plans.monthly_sql import PARSED_DATE_SQL, PARSED_QTY_SQL, SCRUBBED_LINES_CTE, \
     TYPED_LINES_CTE
 
@@ -45,6 +46,13 @@ FROM winners
 QUALIFY row_number() OVER (PARTITION BY order_date, product_id
                            ORDER BY loaded_at DESC, batch_file DESC) = 1"""
 
+PUBLISHED_DEMAND_CHECK_SQL = "WITH p AS (SELECT product_id, count(*) AS n, sum(quantity) AS q FROM (" \
+    + LEDGER_FEATURE_UPSERT_SQL + ") GROUP BY 1), l AS (SELECT product_id, count(*) AS n, sum(quantity) AS q FROM (" \
+    + DAILY_LEDGER_SQL + """) GROUP BY 1)
+SELECT product_id, coalesce(l.n, 0) AS ledger_rows, coalesce(l.q, 0) AS ledger_quantity,
+       coalesce(p.n, 0) AS published_rows, coalesce(p.q, 0) AS published_quantity
+FROM l FULL JOIN p USING (product_id)"""
+
 STREAMING_LEDGER_UPSERT_SQL = LEDGER_FEATURE_UPSERT_SQL
 
 STREAMING_MONTHLY_DEMAND_SQL = "WITH" + TYPED_LINES_CTE + """,

@@ -1,7 +1,8 @@
 """Reference SQL (DuckDB dialect) for outliers, folds, simple forecasts, scans,
 freshness and registry jobs."""
 
-from ordercast.plans.monthly_sql import MONTHLY_FEATURES_SQL, STEM_SQL, TYPED_LINES_CTE
+from ordercast.plans.monthly_sql import (DEDUP_LINES_CTE, MONTHLY_FEATURES_SQL, STEM_SQL,
+                                          TYPED_LINES_CTE)
 
 _FEATS = "WITH feats AS (" + MONTHLY_FEATURES_SQL + ")"
 
@@ -114,6 +115,45 @@ g AS (
 SELECT g.item_id, g.day, coalesce(d.units, 0.0) AS units, CAST(coalesce(d.n, 0) AS BIGINT) AS n_scans
 FROM g LEFT JOIN d USING (item_id, day)"""
 
+SCAN_STORE_DAILY_DEMAND_SQL = _SCANS_CTE + """,
+d AS (
+  SELECT item_id, store_code, CAST(ts AS DATE) AS day, coalesce(sum(units), 0.0) AS units, count(*) AS n
+  FROM sc WHERE item_id IS NOT NULL GROUP BY 1, 2, 3
+),
+g AS (
+  SELECT item_id, store_code, CAST(unnest(generate_series(
+    CAST(min(day) AS TIMESTAMP), CAST(max(day) AS TIMESTAMP), INTERVAL 1 DAY)) AS DATE) AS day
+  FROM d GROUP BY 1, 2
+)
+SELECT g.item_id, g.store_code, g.day, coalesce(d.units, 0.0) AS net_units,
+       CAST(coalesce(d.n, 0) AS BIGINT) AS n_scans
+FROM g LEFT JOIN d ON d.item_id = g.item_id AND d.day = g.day
+                  AND d.store_code IS NOT DISTINCT FROM g.store_code"""
+
+ORDERED_VS_SOLD_SQL = _SCANS_CTE + "," + DEDUP_LINES_CTE + """,
+o AS (
+  SELECT (SELECT min(sku_code) FROM sku_master WHERE sku_name = SkuName) AS sku_code,
+         last_day(OrderDate) AS month_end, sum(NoOfPItems) AS ordered
+  FROM lines GROUP BY ALL
+),
+s AS (
+  SELECT item_id AS sku_code, last_day(ts) AS month_end, coalesce(sum(units), 0.0) AS sold
+  FROM sc WHERE item_id IN (SELECT sku_code FROM sku_master) GROUP BY ALL
+)
+SELECT sku_code, month_end, ordered, sold
+FROM (SELECT * FROM o WHERE sku_code IS NOT NULL) FULL JOIN s USING (sku_code, month_end)"""
+
+TRAINING_STAGE_COUNTS_SQL = "WITH split AS (" + OUTLIER_SPLIT_SQL + """),
+s AS (SELECT dataset, SkuName, count(*) AS n FROM split GROUP BY ALL)
+SELECT CAST(coalesce(sum(n), 0) AS BIGINT) AS input_rows, CAST(0 AS BIGINT) AS unfilled_targets,
+       CAST(coalesce(sum(n) FILTER (WHERE dataset = 'cleaned'), 0) AS BIGINT) AS cleaned_rows,
+       CAST(coalesce(sum(n) FILTER (WHERE dataset = 'outliers'), 0) AS BIGINT) AS outlier_rows,
+       count(*) FILTER (WHERE dataset = 'cleaned' AND n >= 4) AS cleaned_trained,
+       count(*) FILTER (WHERE dataset = 'cleaned' AND n < 4) AS cleaned_skipped,
+       count(*) FILTER (WHERE dataset = 'outliers' AND n >= 4) AS outlier_trained,
+       count(*) FILTER (WHERE dataset = 'outliers' AND n < 4) AS outlier_skipped
+FROM s"""
+
 LATE_LINE_REPORT_SQL = "WITH" + TYPED_LINES_CTE + """
 SELECT batch_file, count(*) AS n_lines,
        count(*) FILTER (WHERE (year(loaded_at) * 12 + month(loaded_at))

@@ -43,13 +43,38 @@ def clean_scan_events(spark: SparkSession, root: str) -> DataFrame:
 
 def scan_daily_demand(spark: SparkSession, root: str) -> DataFrame:
     """Gap-free daily net units and scan counts per item."""
+    return _daily_scans(spark, root, ["item_id"], "units")
+
+
+def scan_store_daily_demand(spark: SparkSession, root: str) -> DataFrame:
+    """Gap-free daily net units and scan counts per item and store."""
+    return _daily_scans(spark, root, ["item_id", "store_code"], "net_units")
+
+
+def _daily_scans(spark: SparkSession, root: str, keys: list[str], total: str) -> DataFrame:
     scans = clean_scan_events(spark, root).filter(F.col("item_id").isNotNull())
-    per_day = scans.groupBy("item_id", F.to_date("ts").alias("day")).agg(
-        F.coalesce(F.sum("units"), F.lit(0.0)).alias("units"),
-        F.count(F.lit(1)).alias("n_scans"))
-    dense = fill_period_gaps(per_day, ["item_id"], "day", "day", zero_cols=("units", "n_scans"))
-    return dense.select("item_id", "day", F.col("units").cast("double"),
-                        F.col("n_scans").cast("bigint"))
+    per_day = scans.groupBy(*keys, F.to_date("ts").alias("day")).agg(
+        F.coalesce(F.sum("units"), F.lit(0.0)).alias(total), F.count(F.lit(1)).alias("n_scans"))
+    return fill_period_gaps(per_day, keys, "day", "day", zero_cols=(total, "n_scans"))
+
+
+def ordered_vs_sold(spark: SparkSession, root: str) -> DataFrame:
+    """Ordered and sold units per catalogue product and month.
+
+    Both sides are summed per month before they meet the catalogue.  ``ordered`` or
+    ``sold`` is null in a month without orders or scans.
+    """
+    catalogue = tables.load_table(spark, root, "sku_master")
+    codes = catalogue.groupBy(F.col("sku_name").alias("SkuName")).agg(F.min("sku_code").alias("sku_code"))
+    ordered = (monthly.daily_demand(spark, root)
+               .groupBy("SkuName", F.last_day("order_day").alias("month_end"))
+               .agg(F.sum("NoOfPItems").alias("ordered")).join(codes, "SkuName")
+               .groupBy("sku_code", "month_end").agg(F.sum("ordered").alias("ordered")))
+    sold = (clean_scan_events(spark, root)
+            .groupBy(F.col("item_id").alias("sku_code"), F.last_day("ts").alias("month_end"))
+            .agg(F.coalesce(F.sum("units"), F.lit(0.0)).alias("sold"))
+            .join(catalogue, "sku_code", "left_semi"))
+    return ordered.join(sold, ["sku_code", "month_end"], "full")
 
 
 def approx_scan_quantiles(spark: SparkSession, root: str) -> DataFrame:

@@ -1,11 +1,10 @@
 """Per-series forecaster jobs: tune, backtest, fit, score, blend, forecast, register, log.
 
-One *model run* per feature table does all fitting; its tables (training
-rows, per-trial fold errors, chosen trials, fitted models) are written under
-the shared folder, keyed by the input tables' paths and modification times,
-and marked complete only after the last one is written.  Every job below
-reads the run, so the fits happen once however many reports are drawn from
-them, and a restarted job resumes from the finished tables.
+A *model run* does all fitting and writes its tables (training rows, per-trial
+fold errors, chosen trials, fitted models) under the shared folder.  The
+``train_forecasters`` jobs fit anew on every call and add to a lasting registry
+and metrics log.  The reports read one finished run over the same input, known by
+the input tables' paths and modification times.
 """
 
 from __future__ import annotations
@@ -22,7 +21,7 @@ from ordercast.operators import training
 from ordercast.operators.features import holiday_dates
 from ordercast.operators.forecast import blend
 from ordercast.plans import monthly
-from ordercast.session import run_dir, shared_dir, ship_package
+from ordercast.session import run_dir, shared_dir, ship_package, stable_dir
 from ordercast.sources import registry, storage, tables
 from ordercast.sources.metrics_log import MetricsLog
 from ordercast.sources.sinks import write_parquet
@@ -53,43 +52,43 @@ def input_fingerprint(spark: SparkSession, root: str, names, level: str) -> str:
     return hashlib.sha1("|".join(parts).encode()).hexdigest()[:20]
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def _features(spark: SparkSession, root: str, level: str) -> tuple[DataFrame, str]:
     if level == "brand":
         return monthly.brand_monthly_features(spark, root), "brand"
     return monthly.monthly_features_frame(spark, root), "SkuName"
 
 
+def fit_run(spark: SparkSession, root: str, level: str = "product", folder: str | None = None) -> ModelRun:
+    """Fit every series of the product or brand feature table; write the run's tables to ``folder``."""
+    feats, key = _features(spark, root, level)
+    tables.require_columns(feats, [key, *monthly.FEATURE_TABLE_COLUMNS])
+    folder = folder or run_dir(spark, f"model_run_{level}")
+    trials = training.trial_table()
+    rows = write_parquet(training.training_rows(feats, key), f"{folder}/rows")
+    fold_mae = write_parquet(training.tune_trees(rows, key, trials), f"{folder}/fold_mae")
+    chosen = write_parquet(training.choose_trials(fold_mae, key, trials, spark), f"{folder}/trials")
+    fits = write_parquet(training.fit_series(rows, chosen, key), f"{folder}/fits")
+    return ModelRun(key, rows, chosen, fits, folder)
+
+
 def model_run(spark: SparkSession, root: str, level: str = "product") -> ModelRun:
-    """Train (or reuse) the per-series models for the product or brand feature table."""
+    """A finished run over the same input to read from; fitted now if there is none."""
     names = ["po_lines", "holidays"] + (["sku_master"] if level == "brand" else [])
     base = f"{shared_dir(spark)}/ordercast/model_runs/{input_fingerprint(spark, root, names, level)}"
     marker = f"{base}/_COMPLETE"
-    feats, key = _features(spark, root, level)
-    if not _exists(spark, marker):
+    if not storage.exists(spark, marker):
         # Each attempt writes its own folder; the first finished attempt is published by
         # a create-only marker, so an interrupted attempt is never read or overwritten.
-        folder = f"{base}/{uuid.uuid4().hex}"
-        trials = training.trial_table()
-        rows = write_parquet(training.training_rows(feats, key), f"{folder}/rows")
-        fold_mae = write_parquet(training.tune_trees(rows, key, trials), f"{folder}/fold_mae")
-        chosen = write_parquet(training.choose_trials(fold_mae, key, trials, spark),
-                               f"{folder}/trials")
-        write_parquet(training.fit_series(rows, chosen, key), f"{folder}/fits")
+        attempt = fit_run(spark, root, level, f"{base}/{uuid.uuid4().hex}")
         try:
-            storage.write_text(spark, marker, folder)
+            storage.write_text(spark, marker, attempt.folder)
         except Exception:
-            if not _exists(spark, marker):
+            if not storage.exists(spark, marker):
                 raise
     folder = storage.read_text(spark, marker)
     read = spark.read.parquet
-    return ModelRun(key, read(f"{folder}/rows"), read(f"{folder}/trials"),
-                    read(f"{folder}/fits"), folder)
+    return ModelRun("brand" if level == "brand" else "SkuName", read(f"{folder}/rows"),
+                    read(f"{folder}/trials"), read(f"{folder}/fits"), folder)
 
 
 def _fold_summary(run: ModelRun, prefix: str) -> DataFrame:
@@ -158,40 +157,73 @@ def score_models(spark: SparkSession, root: str) -> DataFrame:
                                    "yhat")
 
 
-def _train(spark: SparkSession, root: str, level: str, out_dir: str | None) -> DataFrame:
-    run = model_run(spark, root, level)
-    key = run.key
-    out_dir = out_dir or run_dir(spark, f"train_forecasters_{level}")
-    feature_cols = [key, *monthly.FEATURE_TABLE_COLUMNS]
-    tables.require_columns(run.rows, feature_cols)
-    write_parquet(run.rows.select(*feature_cols, "dataset"), f"{out_dir}/datasets",
-                  partition_by=["dataset"])
-    errors = scored_rows(run).groupBy("dataset", key).agg(
+def stage_counts(rows: DataFrame, key: str) -> DataFrame:
+    """One row: what training receives, splits off, trains and skips; ``rows`` as in a run."""
+    per_series = rows.groupBy("dataset", key).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("NoOfPItems").isNull()).alias("unfilled"))
+    cleaned, enough = F.col("dataset") == "cleaned", F.col("n") >= training.MIN_SERIES_ROWS
+
+    def total(name, where=F.lit(True)):
+        return F.coalesce(F.sum(F.when(where, F.col(name))), F.lit(0))
+
+    return per_series.agg(
+        total("n").alias("input_rows"), total("unfilled").alias("unfilled_targets"),
+        total("n", cleaned).alias("cleaned_rows"), total("n", ~cleaned).alias("outlier_rows"),
+        F.count_if(cleaned & enough).alias("cleaned_trained"), F.count_if(cleaned & ~enough).alias("cleaned_skipped"),
+        F.count_if(~cleaned & enough).alias("outlier_trained"), F.count_if(~cleaned & ~enough).alias("outlier_skipped"))
+
+
+def training_stage_counts(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """The counts of a training run over the product feature table, without the fits."""
+    feats, key = _features(spark, root, "product")
+    out_dir = out_dir or run_dir(spark, "training_stage_counts")
+    return write_parquet(stage_counts(training.training_rows(feats, key), key), f"{out_dir}/stage_counts")
+
+
+def series_results(run: ModelRun) -> DataFrame:
+    """Status and in-sample error of the blend per dataset and series."""
+    errors = scored_rows(run).groupBy("dataset", run.key).agg(
         F.avg(F.abs(F.col("actual") - F.col("yhat"))).alias("mae"),
         F.sqrt(F.avg((F.col("actual") - F.col("yhat")) ** 2)).alias("rmse"))
-    present = run.rows.groupBy("dataset", key).agg(F.max("n").alias("n"))
-    result = present.join(errors, ["dataset", key], "left").select(
-        "dataset", key,
+    present = run.rows.groupBy("dataset", run.key).agg(F.max("n").alias("n"))
+    return present.join(errors, ["dataset", run.key], "left").select(
+        "dataset", run.key,
         F.when((F.col("n") >= training.MIN_SERIES_ROWS) & F.col("mae").isNotNull(), F.lit("ok"))
         .otherwise(F.lit("skipped")).alias("status"),
         "mae", "rmse")
-    result = write_parquet(result, f"{out_dir}/result")
-    _register(spark, run, f"{out_dir}/registry")
-    MetricsLog(spark, f"{out_dir}/metrics").append(
-        long_metrics(run, result, run_id=out_dir.rsplit("/", 1)[-1]))
+
+
+def _train(spark: SparkSession, root: str, level: str, store: str | None) -> DataFrame:
+    """Fit, then add the models and metrics to the registry and metrics log in ``store``."""
+    store = store or stable_dir(spark, f"training_{level}", root)
+    run = fit_run(spark, root, level)
+    write_parquet(run.rows.select(run.key, *monthly.FEATURE_TABLE_COLUMNS, "dataset"),
+                  f"{run.folder}/datasets", partition_by=["dataset"])
+    write_parquet(stage_counts(run.rows, run.key), f"{run.folder}/stage_counts")
+    result = write_parquet(series_results(run), f"{run.folder}/result")
+    _register(spark, run, f"{store}/registry")
+    MetricsLog(spark, f"{store}/metrics").append(long_metrics(run, result, run.folder.rsplit("/", 1)[-1]))
     return result
 
 
 def _register(spark: SparkSession, run: ModelRun, path: str) -> None:
     models = []
     for prefix, kind in (("add", "additive"), ("tree", "trees")):
-        s = _fold_summary(run, prefix)
-        models.append(s.select(F.col(run.key).alias("series"), "dataset",
-                               F.lit(MODEL_TYPES[kind]).alias("model_type"), "mae", "rmse"))
+        fitted = run.fits.select("dataset", run.key).join(_fold_summary(run, prefix), ["dataset", run.key], "left")
+        models.append(fitted.select(F.col(run.key).alias("series"), "dataset",
+                                    F.lit(MODEL_TYPES[kind]).alias("model_type"), "mae", "rmse",
+                                    F.lit(f"{run.folder}/fits").alias("model_path")))
     registry.ModelRegistry(spark, path).register(models[0].unionByName(models[1]),
                                                  dt.datetime.now().replace(microsecond=0))
 
 
+def load_model(spark: SparkSession, store: str, key: str, name: str, version: int | None = None) -> DataFrame:
+    """The fitted model of a registered name, as a row of its run's fits; ``key`` is the series column."""
+    entry = registry.ModelRegistry(spark, f"{store}/registry").find(name, version)
+    return spark.read.parquet(entry["model_path"]).where(
+        (F.col(key) == entry["series"]) & (F.col("dataset") == entry["dataset"]))
+
+
 def long_metrics(run: ModelRun, result: DataFrame, run_id: str) -> DataFrame:
     """Metrics in long form per dataset, series, model and metric (skipped series included)."""
     ens = result.select("dataset", run.key, F.lit("ensemble").alias("model"), "status",
@@ -209,25 +241,29 @@ def long_metrics(run: ModelRun, result: DataFrame, run_id: str) -> DataFrame:
                        "value", "status")
 
 
-def train_forecasters(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Train, blend and score per-product forecasters on the cleaned and outlier sets."""
-    return _train(spark, root, "product", out_dir)
+def train_forecasters(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Train, blend and score per-product forecasters on the cleaned and outlier sets.
 
+    Every call fits anew and adds a version of each model to the registry of ``store``.
+    """
+    return _train(spark, root, "product", store)
 
-def train_forecasters_brand(spark: SparkSession, root: str, out_dir: str | None = None
-                            ) -> DataFrame:
+
+def train_forecasters_brand(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """The same training at brand level."""
-    return _train(spark, root, "brand", out_dir)
+    return _train(spark, root, "brand", store)
 
 
-def run_metrics_log(spark: SparkSession, root: str, run_id: str = "run-0001",
+def run_metrics_log(spark: SparkSession, root: str, run_id: str | None = None,
                     log_dir: str | None = None) -> DataFrame:
-    """Append one training run's ensemble metrics in long form to the metrics table."""
+    """Append one run's ensemble metrics in long form to the lasting metrics table.
+
+    Without a ``run_id`` every call gets a new one, so no earlier run is changed.
+    """
+    run_id = run_id or f"run-{uuid.uuid4().hex}"
     run = model_run(spark, root)
-    result = train_forecasters(spark, root)
-    rows = long_metrics(run, result, run_id).filter(F.col("model") == "ensemble")
-    log = MetricsLog(spark, log_dir or run_dir(spark, "metrics_log"))
-    log.append(rows)
+    log = MetricsLog(spark, log_dir or stable_dir(spark, "metrics_log", root))
+    log.append(long_metrics(run, series_results(run), run_id).filter(F.col("model") == "ensemble"))
     return log.read().filter(F.col("run_id") == run_id)
 
 

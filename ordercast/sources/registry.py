@@ -26,6 +26,9 @@ REGISTRY_SCHEMA = T.StructType([
     T.StructField("mae", T.DoubleType()), T.StructField("rmse", T.DoubleType()),
     T.StructField("registered_at", T.TimestampNTZType())])
 
+#: The lasting table also says where the fitted model was saved.
+STORED_SCHEMA = T.StructType([*REGISTRY_SCHEMA.fields, T.StructField("model_path", T.StringType())])
+
 KEY = ("series", "dataset", "model_type")
 
 
@@ -49,23 +52,24 @@ def latest_versions(registry: DataFrame) -> DataFrame:
 
 
 def next_versions(registry: DataFrame, models: DataFrame, registered_at: dt.datetime) -> DataFrame:
-    """Registry rows for ``models`` (key columns plus optional mae, rmse).
+    """Registry rows for ``models`` (key columns plus optional mae, rmse, model_path).
 
     Each new model's version is one above the highest registered version of
     its key (1 for a new key); ids continue after the largest existing id.
     """
     prior = registry.groupBy(*KEY).agg(F.max("version").alias("_prior"))
-    cols = models.columns
-    metrics = [F.col(c) if c in cols else F.lit(None).cast("double").alias(c)
-               for c in ("mae", "rmse")]
-    new = models.select(*KEY, *metrics).join(prior, list(KEY), "left")
+    new = models.select(*KEY, *_or_null(models, "mae", "rmse", "model_path")).join(prior, list(KEY), "left")
     top_id = registry.agg(F.coalesce(F.max("registry_id"), F.lit(0)).alias("_top"))
     numbered = row_numbers(new, list(KEY), "_n").crossJoin(F.broadcast(top_id))
     return numbered.select(
         (F.col("_top") + F.col("_n")).cast("long").alias("registry_id"),
         model_name(F.col("series"), F.col("model_type"), registered_at).alias("model_name"),
         *KEY, (F.coalesce(F.col("_prior"), F.lit(0)) + 1).cast("int").alias("version"),
-        "mae", "rmse", F.lit(registered_at).cast("timestamp_ntz").alias("registered_at"))
+        "mae", "rmse", F.lit(registered_at).cast("timestamp_ntz").alias("registered_at"), "model_path")
+
+
+def _or_null(rows: DataFrame, *names: str) -> list:
+    return [F.col(c) if c in rows.columns else F.lit(None).cast(STORED_SCHEMA[c].dataType).alias(c) for c in names]
 
 
 class ModelRegistry:
@@ -77,14 +81,14 @@ class ModelRegistry:
 
     def read(self) -> DataFrame:
         try:
-            return self.spark.read.schema(REGISTRY_SCHEMA).parquet(self.path)
+            return self.spark.read.schema(STORED_SCHEMA).parquet(self.path)
         except Exception as err:
             if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return self.spark.createDataFrame([], REGISTRY_SCHEMA)
+                return self.spark.createDataFrame([], STORED_SCHEMA)
             raise
 
     def append(self, rows: DataFrame) -> None:
-        rows.select(*REGISTRY_SCHEMA.fieldNames()).write.mode("append").parquet(self.path)
+        rows.select(*_or_null(rows, *STORED_SCHEMA.fieldNames())).write.mode("append").parquet(self.path)
 
     def register(self, models: DataFrame, registered_at: dt.datetime) -> DataFrame:
         """Append one new version per model row; return the rows written."""
@@ -94,3 +98,13 @@ class ModelRegistry:
         written = self.spark.read.parquet(staged)
         self.append(written)
         return written
+
+    def find(self, name: str, version: int | None = None):
+        """The row of the model ``name``, by default its highest version; an error if there is none."""
+        found = self.read().where(F.col("model_name") == name)
+        if version is not None:
+            found = found.where(F.col("version") == version)
+        row = found.orderBy(F.desc("version"), F.desc("registry_id")).first()
+        if row is None:
+            raise ValueError(f"the registry at {self.path} has no model {name}")
+        return row

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, duck_rows
 from ordercast.operators import forecast, outliers
-from ordercast.plans import evaluation, freshness, registry_jobs, scans
+from ordercast.plans import evaluation, freshness, registry_jobs, scans, training_jobs
 from ordercast.plans import evaluation_sql as sql
 
 CASES = [
@@ -25,6 +25,9 @@ CASES = [
      sql.RECURSIVE_ROLLING_FORECAST_SQL),
     ("clean_scan_events", scans.clean_scan_events, sql.CLEAN_SCAN_EVENTS_SQL),
     ("scan_daily_demand", scans.scan_daily_demand, sql.SCAN_DAILY_DEMAND_SQL),
+    ("scan_store_daily_demand", scans.scan_store_daily_demand, sql.SCAN_STORE_DAILY_DEMAND_SQL),
+    ("ordered_vs_sold", scans.ordered_vs_sold, sql.ORDERED_VS_SOLD_SQL),
+    ("training_stage_counts", training_jobs.training_stage_counts, sql.TRAINING_STAGE_COUNTS_SQL),
     ("late_line_report", freshness.late_line_report, sql.LATE_LINE_REPORT_SQL),
     ("latest_registry_versions", registry_jobs.latest_registry_versions,
      sql.LATEST_REGISTRY_VERSIONS_SQL),

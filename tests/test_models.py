@@ -110,6 +110,24 @@ def test_additive_expression_matches_numpy(spark):
     assert np.allclose(got, additive.predict(m, d), atol=1e-6)
 
 
+def test_each_training_adds_a_version_and_models_load(spark, small_root, tmp_path):
+    from pyspark.sql import functions as F
+    from ordercast.plans import training_jobs as tj
+    from ordercast.sources.registry import ModelRegistry
+    store = str(tmp_path / "store")
+    first = tj.train_forecasters_brand(spark, small_root, store)
+    tj.train_forecasters_brand(spark, small_root, store)
+    rows = ModelRegistry(spark, f"{store}/registry").read()
+    per_key = rows.groupBy("series", "dataset", "model_type").agg(
+        F.sort_array(F.collect_list("version")).alias("versions"))
+    assert all(r.versions == [1, 2] for r in per_key.collect())
+    assert rows.select("series", "dataset").distinct().count() == first.where("status = 'ok'").count()
+    assert spark.read.parquet(f"{store}/metrics").select("run_id").distinct().count() == 2
+    entry = rows.where("version = 2 and dataset = 'cleaned'").first()
+    model = tj.load_model(spark, store, "brand", entry.model_name, 2).collect()
+    assert [m.brand for m in model] == [entry.series] and model[0].coef
+
+
 def test_training_jobs_on_smallest_tables(spark, small_root):
     from pyspark.sql import functions as F
     from ordercast.plans import training_jobs as tj
@@ -118,6 +136,8 @@ def test_training_jobs_on_smallest_tables(spark, small_root):
                                                    F.sum(F.col("chosen").cast("int")).alias("c"))
     assert per.filter("n != 20 OR c != 1").count() == 0
     res = tj.train_forecasters(spark, small_root)
+    metrics = tj.run_metrics_log(spark, small_root)
+    assert metrics.count() == 2 * res.count() == metrics.select("dataset", "SkuName", "metric").distinct().count()
     bad = res.filter("status = 'ok' AND NOT (mae >= 0 AND mae <= rmse + 1e-9)")
     assert bad.count() == 0
     assert res.filter("status = 'skipped' AND mae IS NOT NULL").count() == 0
