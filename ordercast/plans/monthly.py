@@ -16,9 +16,9 @@ from ordercast.operators import cleaning
 from ordercast.operators.features import (add_calendar, add_holiday_flag, add_lags, add_rolling,
                                           holiday_dates)
 from ordercast.operators.resample import keep_long_series, resample_demand
-from ordercast.session import run_dir
+from ordercast.session import materialize, stable_dir
 from ordercast.sources import tables
-from ordercast.sources.sinks import write_parquet
+from ordercast.sources.snapshots import replace_table
 
 FEATURE_TABLE_COLUMNS = ["OrderDate", "NoOfPItems", "Month", "Year", "Quarter", "IsHoliday",
                          "Lag1", "Lag2", "RollingMean", "RollingStd"]
@@ -45,7 +45,7 @@ def build_feature_table(demand: DataFrame, holidays: DataFrame, key: str = "SkuN
 
 def monthly_feature_table(raw: DataFrame, holidays: DataFrame, include_current: bool = True,
                           freq: str = "month") -> DataFrame:
-    """Raw order lines -> dense monthly feature table keyed by (SkuName, OrderDate)."""
+    """Raw order lines -> dense feature table, monthly by default, keyed by (SkuName, OrderDate)."""
     tables.require_columns(raw, tables.ORDER_LINE_COLUMNS)
     lines = cleaning.model_ready_lines(raw)
     demand = resample_demand(lines, ["SkuName"], "OrderDate", "NoOfPItems", freq)
@@ -100,14 +100,35 @@ def monthly_features_frame(spark: SparkSession, root: str, include_current: bool
                                  include_current=include_current)
 
 
-def monthly_features(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Build the monthly feature table and write it as a new Parquet snapshot.
+def counted_demand(raw: DataFrame) -> DataFrame:
+    """Demand per product and month, with the repeated and incomplete lines that were removed."""
+    typed = cleaning.type_order_lines(cleaning.scrub_order_lines(raw))
+    lines = typed.groupBy(*cleaning.BUSINESS).agg(F.count(F.lit(1)).alias("copies"))
+    complete = ~cleaning.any_null(cleaning.BUSINESS)
+    return lines.groupBy("SkuName", F.last_day("OrderDate").alias("OrderDate")).agg(
+        F.sum(F.when(complete, F.col("NoOfPItems"))).alias("NoOfPItems"),
+        F.sum(F.col("copies") - 1).alias("duplicate_rows"), F.count_if(~complete).alias("incomplete_rows"))
+
+
+def monthly_features(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Replace the monthly feature table in ``store`` and return it.
 
-    Returns the table read back from ``out_dir`` (default: a fresh folder
-    under the session's shared folder).
+    The numbers of duplicate and incomplete lines removed are kept with the table.
     """
-    out_dir = out_dir or run_dir(spark, "monthly_features")
-    return write_parquet(monthly_features_frame(spark, root), f"{out_dir}/features")
+    store = store or stable_dir(spark, "feature_tables", root)
+    months = materialize(counted_demand(tables.po_lines(spark, root)))
+    removed = months.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("duplicate_rows", "incomplete_rows")])
+    demand = resample_demand(months.where("NoOfPItems IS NOT NULL"), ["SkuName"], "OrderDate", "NoOfPItems")
+    feats = build_feature_table(demand, tables.load_table(spark, root, "holidays"))
+    return replace_table(feats, f"{store}/monthly_features", **removed.first().asDict())
+
+
+def weekly_features(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Replace the weekly feature table in ``store`` and return it; weeks end on Sunday."""
+    store = store or stable_dir(spark, "feature_tables", root)
+    feats = monthly_feature_table(tables.po_lines(spark, root), tables.load_table(spark, root, "holidays"),
+                                  freq="week")
+    return replace_table(feats, f"{store}/weekly_features")
 
 
 def monthly_features_no_leak(spark: SparkSession, root: str) -> DataFrame:
@@ -141,11 +162,10 @@ def brand_month_demand(lines: DataFrame, catalogue: DataFrame, freq: str = "mont
                         F.col("NoOfPItems").cast("double").alias("NoOfPItems"))
 
 
-def quarantine_bad_lines(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Every raw line the monthly job sets aside, with its reason, written as a table."""
-    out_dir = out_dir or run_dir(spark, "quarantine")
-    bad = cleaning.quarantine_order_lines(tables.po_lines(spark, root))
-    return write_parquet(bad, f"{out_dir}/quarantine")
+def quarantine_bad_lines(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Every raw line the monthly job sets aside, with its reason, as a table beside the features."""
+    store = store or stable_dir(spark, "feature_tables", root)
+    return replace_table(cleaning.quarantine_order_lines(tables.po_lines(spark, root)), f"{store}/quarantine")
 
 
 def load_stage_counts(spark: SparkSession, root: str) -> DataFrame:

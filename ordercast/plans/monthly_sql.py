@@ -136,6 +136,7 @@ dense AS (
 
 MONTHLY_FEATURES_SQL = _features_sql("SkuName", _MONTHLY_DENSE_CTE)
 MONTHLY_FEATURES_NO_LEAK_SQL = _features_sql("SkuName", _MONTHLY_DENSE_CTE, include_current=False)
+WEEKLY_FEATURES_SQL = _features_sql("SkuName", f"WITH dense AS ({WEEKLY_DEMAND_SQL})")
 
 _BRAND_DENSE_CTE = "WITH" + DEDUP_LINES_CTE + """,
 periods AS (

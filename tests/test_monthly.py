@@ -24,6 +24,7 @@ CASES = [
     ("monthly_features", monthly.monthly_features, sql.MONTHLY_FEATURES_SQL),
     ("monthly_features_no_leak", monthly.monthly_features_no_leak,
      sql.MONTHLY_FEATURES_NO_LEAK_SQL),
+    ("weekly_features", monthly.weekly_features, sql.WEEKLY_FEATURES_SQL),
     ("brand_monthly_features", monthly.brand_monthly_features, sql.BRAND_MONTHLY_FEATURES_SQL),
     ("quarantine_bad_lines", monthly.quarantine_bad_lines, sql.QUARANTINE_BAD_LINES_SQL),
     ("sku_name_stems", monthly.sku_name_stems, sql.SKU_NAME_STEMS_SQL),
