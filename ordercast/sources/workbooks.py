@@ -94,10 +94,10 @@ def _parse(batches, columns):
         yield pd.DataFrame(out, columns=[*columns, "batch_file"])
 
 
-def ingest_workbooks(spark: SparkSession, folder: str, columns=ORDER_LINE_COLUMNS) -> DataFrame:
-    """Order-line rows from every ``.xlsx`` under ``folder`` (all cells as text)."""
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx")
-             .option("recursiveFileLookup", "true").load(folder.rstrip("/")))
+def ingest_workbooks(spark: SparkSession, paths: str | list[str], columns=ORDER_LINE_COLUMNS) -> DataFrame:
+    """Order-line rows from every ``.xlsx`` file in ``paths`` or under them (all cells as text)."""
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.[xX][lL][sS][xX]")
+             .option("recursiveFileLookup", "true").load(paths))
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns]
                           + [T.StructField("batch_file", T.StringType())])
     cols = list(columns)
