@@ -221,6 +221,69 @@ def trees_from_row(r) -> boosting.Trees:
                           np.asarray(r["tree_value"], dtype=float))
 
 
+#: The columns of a fit that hold its trees.
+TREE_FIELDS = [name for name, _ in FIT_FIELDS if name.startswith("tree_") and name not in (
+    "tree_fold_mae", "tree_fold_rmse", "tree_insample")]
+
+
+def score_inputs(models: DataFrame, key: str) -> DataFrame:
+    """Tree scores of each series' feature vectors in ``inputs``, numbered from 1 by ``step``."""
+    def run(batches):
+        for pdf in batches:
+            for r in pdf.to_dict("records"):
+                scores = trees_from_row(r).predict(np.stack(r["inputs"]))
+                yield pd.DataFrame({key: r[key], "step": np.arange(1, len(scores) + 1), "trees": scores})
+
+    ship_package(models.sparkSession)
+    return models.mapInPandas(run, f"{key} string, step int, trees double")
+
+
+def next_inputs(calendar, prev1: float, prev2: float) -> np.ndarray:
+    """The trees' inputs for a month still to come: its calendar and the two values before it."""
+    window = np.array([prev2, prev1, prev1])
+    return np.array([[*calendar, prev1, prev2, window.mean(), window.std(ddof=1)]])
+
+
+def compare_forecasters(rows: DataFrame, trials: DataFrame, key: str, weights=(0.7, 0.3)) -> DataFrame:
+    """Mean fold errors per series of four forecasters that know a fold's training rows only.
+
+    ``naive`` repeats the last training value, ``trees`` read their own forecasts as lags,
+    and ``ensemble`` weighs trees and the additive model.  ``rows`` hold one dataset.
+    """
+    best = trials.where("chosen").select("dataset", key, "n_estimators", "learning_rate", "max_depth",
+                                         "min_child_weight")
+    eligible = rows.where(F.col("n") >= MIN_SERIES_ROWS).join(best, ["dataset", key])
+    names = ["naive_mae", "additive_mae", "trees_mae", "ensemble_mae"]
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("position")
+        first, n = pdf.iloc[0], len(pdf)
+        days = (pd.to_datetime(pdf["OrderDate"]) - pd.Timestamp("1970-01-01")).dt.days.to_numpy()
+        y = pdf["NoOfPItems"].to_numpy(dtype=float)
+        x = pdf[list(TREE_FEATURES)].to_numpy(dtype=float)
+        folds = _valid_folds(n, first["fold_lo"], first["fold_hi"])
+        if not folds:
+            return pd.DataFrame(columns=[key, "n_folds", *names])
+        train = np.array([(np.arange(n) < lo).astype(float) for _, lo, _ in folds])
+        params = [[first[c]] * len(folds) for c in ("n_estimators", "learning_rate", "max_depth", "min_child_weight")]
+        fitted = boosting.boost(x, y, train, *params, keep_trees=True)[1]
+        errors = []
+        for trees, (_, lo, hi) in zip(fitted, folds):
+            flat = np.full(hi - lo, y[lo - 1])
+            additive_part = additive.predict(additive.fit(days[:lo], y[:lo], additive.n_changepoints(n)), days[lo:hi])
+            known = [y[lo - 2], y[lo - 1]]
+            for calendar in x[lo:hi, :4]:
+                known.append(float(trees.predict(next_inputs(calendar, known[-1], known[-2]))[0]))
+            tree_part = np.array(known[2:])
+            blended = weights[0] * tree_part + weights[1] * additive_part
+            errors.append([_errors(y[lo:hi], p)[0] for p in (flat, additive_part, tree_part, blended)])
+        return pd.DataFrame([[first[key], len(folds), *np.mean(errors, axis=0)]], columns=[key, "n_folds", *names])
+
+    ship_package(rows.sparkSession)
+    return _spread(eligible, [key]).groupBy(key).applyInPandas(
+        run, f"{key} string, n_folds int, " + ", ".join(f"{c} double" for c in names))
+
+
 RECURSIVE_SCHEMA = "{key} string, step int, ds date, Month int, Year int, Quarter int, yhat double"
 
 
@@ -242,10 +305,8 @@ def recursive_forecast(models: DataFrame, key: str, weights=(0.7, 0.3)) -> DataF
                 prev2, prev1 = float(r["v2"]), float(r["v1"])
                 for k in (1, 2, 3):
                     ds = r[f"ds_{k}"]
-                    window = np.array([prev2, prev1, prev1])
-                    feats = np.array([[ds.month, ds.year, (ds.month - 1) // 3 + 1, r[f"hol_{k}"],
-                                       prev1, prev2, window.mean(), window.std(ddof=1)]])
-                    tp = float(trees.predict(feats)[0])
+                    calendar = (ds.month, ds.year, (ds.month - 1) // 3 + 1, r[f"hol_{k}"])
+                    tp = float(trees.predict(next_inputs(calendar, prev1, prev2))[0])
                     ap = r[f"add_{k}"]
                     yhat = tp if ap is None or pd.isna(ap) else w_tree * tp + w_add * float(ap)
                     out.append((r[key], k, ds, ds.month, ds.year, (ds.month - 1) // 3 + 1, yhat))

@@ -21,7 +21,7 @@ from ordercast.operators import training
 from ordercast.operators.features import holiday_dates
 from ordercast.operators.forecast import blend
 from ordercast.plans import monthly
-from ordercast.session import run_dir, shared_dir, ship_package, stable_dir
+from ordercast.session import run_dir, shared_dir, stable_dir
 from ordercast.sources import registry, storage, tables
 from ordercast.sources.metrics_log import MetricsLog
 from ordercast.sources.sinks import write_parquet
@@ -58,19 +58,22 @@ def _features(spark: SparkSession, root: str, level: str) -> tuple[DataFrame, st
     return monthly.monthly_features_frame(spark, root), "SkuName"
 
 
-def fit_run(spark: SparkSession, root: str, level: str = "product", folder: str | None = None) -> ModelRun:
-    """Fit every series of the product or brand feature table; write the run's tables to ``folder``."""
-    feats, key = _features(spark, root, level)
+def fit_features(feats: DataFrame, key: str, folder: str) -> ModelRun:
+    """Fit every series of a feature table; write the run's tables to ``folder``."""
     tables.require_columns(feats, [key, *monthly.FEATURE_TABLE_COLUMNS])
-    folder = folder or run_dir(spark, f"model_run_{level}")
     trials = training.trial_table()
     rows = write_parquet(training.training_rows(feats, key), f"{folder}/rows")
     fold_mae = write_parquet(training.tune_trees(rows, key, trials), f"{folder}/fold_mae")
-    chosen = write_parquet(training.choose_trials(fold_mae, key, trials, spark), f"{folder}/trials")
+    chosen = write_parquet(training.choose_trials(fold_mae, key, trials, feats.sparkSession), f"{folder}/trials")
     fits = write_parquet(training.fit_series(rows, chosen, key), f"{folder}/fits")
     return ModelRun(key, rows, chosen, fits, folder)
 
 
+def fit_run(spark: SparkSession, root: str, level: str = "product", folder: str | None = None) -> ModelRun:
+    """Fit every series of the product or brand feature table."""
+    return fit_features(*_features(spark, root, level), folder or run_dir(spark, f"model_run_{level}"))
+
+
 def model_run(spark: SparkSession, root: str, level: str = "product") -> ModelRun:
     """A finished run over the same input to read from; fitted now if there is none."""
     names = ["po_lines", "holidays"] + (["sku_master"] if level == "brand" else [])
@@ -201,20 +204,29 @@ def _train(spark: SparkSession, root: str, level: str, store: str | None) -> Dat
                   f"{run.folder}/datasets", partition_by=["dataset"])
     write_parquet(stage_counts(run.rows, run.key), f"{run.folder}/stage_counts")
     result = write_parquet(series_results(run), f"{run.folder}/result")
-    _register(spark, run, f"{store}/registry")
+    register_run(spark, run, f"{store}/registry")
     MetricsLog(spark, f"{store}/metrics").append(long_metrics(run, result, run.folder.rsplit("/", 1)[-1]))
     return result
 
 
-def _register(spark: SparkSession, run: ModelRun, path: str) -> None:
+def register_run(spark: SparkSession, run: ModelRun, path: str) -> DataFrame:
+    """Add the run's models to the registry at ``path``; return the rows added."""
     models = []
     for prefix, kind in (("add", "additive"), ("tree", "trees")):
         fitted = run.fits.select("dataset", run.key).join(_fold_summary(run, prefix), ["dataset", run.key], "left")
         models.append(fitted.select(F.col(run.key).alias("series"), "dataset",
                                     F.lit(MODEL_TYPES[kind]).alias("model_type"), "mae", "rmse",
                                     F.lit(f"{run.folder}/fits").alias("model_path")))
-    registry.ModelRegistry(spark, path).register(models[0].unionByName(models[1]),
-                                                 dt.datetime.now().replace(microsecond=0))
+    return registry.ModelRegistry(spark, path).register(models[0].unionByName(models[1]),
+                                                        dt.datetime.now().replace(microsecond=0))
+
+
+def registered_fits(spark: SparkSession, path: str, names: DataFrame, key: str) -> DataFrame:
+    """The fitted models that the registry at ``path`` holds by the ``model_name`` and ``version`` of ``names``."""
+    entries = registry.ModelRegistry(spark, path).read().join(names, ["model_name", "version"], "left_semi")
+    runs = [r.model_path for r in entries.select("model_path").distinct().collect()]
+    return spark.read.parquet(*runs).join(
+        entries.select("dataset", F.col("series").alias(key)), ["dataset", key], "left_semi")
 
 
 def load_model(spark: SparkSession, store: str, key: str, name: str, version: int | None = None) -> DataFrame:
@@ -267,62 +279,45 @@ def run_metrics_log(spark: SparkSession, root: str, run_id: str | None = None,
     return log.read().filter(F.col("run_id") == run_id)
 
 
-def _future(spark: SparkSession, root: str, run: ModelRun) -> DataFrame:
+def _future(run: ModelRun) -> DataFrame:
     """Cleaned-set models with the three month ends after each series' last month."""
-    feats = monthly.monthly_features_frame(spark, root)
-    last = feats.groupBy(run.key).agg(F.max("OrderDate").alias("_last"))
+    last = run.rows.groupBy(run.key).agg(F.max("OrderDate").alias("_last"))
     fits = run.fits.filter(F.col("dataset") == "cleaned")
     steps = fits.join(last, run.key).withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(3))))
-    return steps.withColumn("ds", F.last_day(F.add_months("_last", F.col("step")))) \
-        .withColumn("additive", training.additive_prediction("ds"))
+    return steps.select(run.key, "step", F.last_day(F.add_months("_last", F.col("step"))).alias("ds"),
+                        "start_day", "span_days", "y_scale", "changepoints", "coef") \
+        .select(run.key, "step", "ds", training.additive_prediction("ds").alias("additive"))
 
 
-def forecast_ensemble(spark: SparkSession, root: str) -> DataFrame:
+def _latest_rows(run: ModelRun, n: int) -> DataFrame:
+    """Each series' last ``n`` feature rows, numbered back from the latest in ``_r``."""
+    latest = Window.partitionBy(run.key).orderBy(F.col("OrderDate").desc())
+    return run.rows.withColumn("_r", F.row_number().over(latest)).where(F.col("_r") <= n)
+
+
+def ensemble_forecast(run: ModelRun) -> DataFrame:
     """Next three month ends: additive forecast blended with tree scores of the last rows."""
-    run = model_run(spark, root)
-    future = _future(spark, root, run)
-    feats = monthly.monthly_features_frame(spark, root)
-    tail = (feats.withColumn("_r", F.row_number().over(
-        Window.partitionBy(run.key).orderBy(F.col("OrderDate").desc()))).filter("_r <= 3")
-        .withColumn("step", 4 - F.col("_r")))
-    tail_x = tail.select(run.key, "step", F.array(*[F.col(c).cast("double")
-                                                    for c in training.TREE_FEATURES]).alias("x"))
-    to_score = future.join(tail_x, [run.key, "step"], "left")
-    scored = score_tree_rows(to_score, "x", "trees")
-    return blend(scored.select(run.key, F.col("step").cast("int"), "ds", "additive", "trees")) \
-        .select(run.key, "step", "ds", "additive", "trees", "yhat")
-
-
-def score_tree_rows(df: DataFrame, x_col: str, out: str) -> DataFrame:
-    """Apply each row's own tree ensemble to its feature vector ``x_col`` (a per-row map)."""
-    import pandas as pd
-    from pyspark.sql import types as T
-    schema = T.StructType(list(df.schema.fields) + [T.StructField(out, T.DoubleType())])
-
-    def run(batches):
-        for pdf in batches:
-            preds = []
-            for _, r in pdf.iterrows():
-                x = r[x_col]
-                if x is None or r["tree_id"] is None:
-                    preds.append(None)
-                    continue
-                preds.append(float(training.trees_from_row(r).predict([list(x)])[0]))
-            yield pdf.assign(**{out: pd.Series(preds, index=pdf.index, dtype="float64")})
-
-    ship_package(df.sparkSession)
-    return df.mapInPandas(run, schema)
+    x = F.array(*[F.col(c).cast("double") for c in training.TREE_FEATURES])
+    inputs = _latest_rows(run, 3).groupBy(run.key).agg(
+        F.array_sort(F.collect_list(F.struct(-F.col("_r"), x.alias("x")))).alias("_rows"))
+    models = run.fits.where("dataset = 'cleaned'").join(inputs, run.key).select(
+        run.key, F.col("_rows.x").alias("inputs"), *training.TREE_FIELDS)
+    forecast = _future(run).join(training.score_inputs(models, run.key), [run.key, "step"], "left")
+    return blend(forecast).select(run.key, "step", "ds", "additive", "trees", "yhat")
+
+
+def forecast_ensemble(spark: SparkSession, root: str) -> DataFrame:
+    """The blended forecast of the next three month ends per product."""
+    return ensemble_forecast(model_run(spark, root))
 
 
 def recursive_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Three-step forecast feeding the blend's own forecasts back as lags and rolling inputs."""
     run = model_run(spark, root)
-    future = _future(spark, root, run)
-    feats = monthly.monthly_features_frame(spark, root)
-    last2 = (feats.withColumn("_r", F.row_number().over(
-        Window.partitionBy(run.key).orderBy(F.col("OrderDate").desc()))).filter("_r <= 2")
-        .groupBy(run.key).agg(F.max(F.when(F.col("_r") == 1, F.col("NoOfPItems"))).alias("v1"),
-                              F.max(F.when(F.col("_r") == 2, F.col("NoOfPItems"))).alias("v2")))
+    future = _future(run)
+    last2 = _latest_rows(run, 2).groupBy(run.key).agg(
+        F.max(F.when(F.col("_r") == 1, F.col("NoOfPItems"))).alias("v1"),
+        F.max(F.when(F.col("_r") == 2, F.col("NoOfPItems"))).alias("v2"))
     hol = (holiday_dates(tables.load_table(spark, root, "holidays"))
                              .select(F.col("date").alias("ds"), F.lit(1).alias("_h")))
     future = future.join(hol, "ds", "left").withColumn("hol", F.coalesce("_h", F.lit(0)))
@@ -330,8 +325,6 @@ def recursive_forecast(spark: SparkSession, root: str) -> DataFrame:
         F.first("ds").alias("ds"), F.first("hol").alias("hol"), F.first("additive").alias("add"))
     wide = wide.select(run.key, *[F.col(f"{k}_{c}").alias(f"{c}_{k}") for k in (1, 2, 3)
                                   for c in ("ds", "hol", "add")])
-    trees = run.fits.filter(F.col("dataset") == "cleaned").select(
-        run.key, "tree_base", "tree_lr", "tree_id", "tree_feature", "tree_threshold", "tree_left",
-        "tree_right", "tree_value")
+    trees = run.fits.filter(F.col("dataset") == "cleaned").select(run.key, *training.TREE_FIELDS)
     models = trees.join(wide, run.key).join(last2, run.key)
     return training.recursive_forecast(models, run.key)

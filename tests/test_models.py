@@ -154,6 +154,30 @@ def test_training_jobs_on_smallest_tables(spark, small_root):
     assert rec.filter(F.col("yhat").isNull()).count() == 0
 
 
+def test_forecast_reports(spark, small_root, tmp_path):
+    from pyspark.sql import functions as F
+    from ordercast.plans import forecast_reports as reports, training_jobs as tj
+    from ordercast.sources import snapshots, tables
+    backtests = tj.backtest_ensemble(spark, small_root)
+    by_category = reports.forecast_accuracy_by_category(spark, small_root)
+    catalogue = tables.load_table(spark, small_root, "sku_master").withColumnRenamed("sku_name", "SkuName")
+    assert by_category.agg(F.sum("n_series")).first()[0] == backtests.join(catalogue, "SkuName", "left_semi").count()
+    assert by_category.where("NOT (mae >= 0 AND mae <= rmse + 1e-9)").count() == 0
+
+    best = {r.SkuName: r for r in reports.best_forecaster(spark, small_root).collect()}
+    assert {k: r.n_folds for k, r in best.items()} == {
+        r.SkuName: r.n_folds for r in backtests.where("dataset = 'cleaned'").collect()}
+    for r in best.values():
+        errors = [r[f"{name}_mae"] for name in reports.FORECASTERS]
+        assert r.best_model == reports.FORECASTERS[errors.index(min(errors))]
+
+    store = str(tmp_path / "store")
+    compared = reports.forecast_vs_actuals(spark, small_root, store=store)
+    known = snapshots.read_snapshot(spark, f"{store}/features").groupBy("SkuName").agg(F.max("OrderDate").alias("last"))
+    assert compared.join(known, "SkuName").where("ds != last_day(add_months(last, step))").count() == 0
+    assert compared.where("actual > 0").count() > 0 and compared.where("error IS NULL").count() == 0
+
+
 @pytest.mark.parametrize("level", ["brand"])
 def test_global_forecast_quantiles_are_ordered(spark, small_root, level, tmp_path):
     from pyspark.sql import functions as F
@@ -167,3 +191,19 @@ def test_global_forecast_quantiles_are_ordered(spark, small_root, level, tmp_pat
     assert fc.groupBy("brand").count().filter("count != 14").count() == 0
     m = global_jobs.evaluate(fc).first()
     assert m.n_points == fc.count() and 0 <= m.mae <= m.rmse and m.pinball >= 0
+
+
+def test_next_fortnight_reads_the_registered_model(spark, small_root, tmp_path):
+    from pyspark.sql import functions as F
+    from ordercast.plans import global_jobs, ledger
+    from ordercast.sources.registry import ModelRegistry
+    store = str(tmp_path / "store")
+    first = global_jobs.next_fortnight_forecast(spark, small_root, store).collect()
+    again = global_jobs.next_fortnight_forecast(spark, small_root, store).collect()
+    assert sorted(first) == sorted(again) and ModelRegistry(spark, f"{store}/registry").read().count() == 1
+    panel = ledger.daily_panel(spark, small_root).groupBy("product_id").agg(
+        F.max("order_date").alias("last"), F.count("*").alias("n")).where("n >= 44").collect()
+    assert {(r.product_id, r.step, (r.ds - p.last).days) for p in panel for r in first
+            if r.product_id == p.product_id} == {(p.product_id, k, k) for p in panel for k in range(1, 15)}
+    assert len(first) == 14 * len(panel)
+    assert all(0 <= a <= b for r in first for a, b in zip(r[3:], r[4:]))
