@@ -11,7 +11,6 @@ from __future__ import annotations
 import json
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def write_parquet(df: DataFrame, path: str, partition_by=None, mode: str = "errorifexists") -> DataFrame:
@@ -36,7 +35,3 @@ def write_json_text(spark, payload: dict, path: str) -> None:
     """Write a small driver-side dict (run metadata) as one JSON line."""
     spark.createDataFrame([(json.dumps(payload, default=str),)], "value string") \
         .coalesce(1).write.mode("errorifexists").text(path)
-
-
-def with_status(df: DataFrame, status: str) -> DataFrame:
-    return df.withColumn("status", F.lit(status))
