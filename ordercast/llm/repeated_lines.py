@@ -1,11 +1,10 @@
-"""Removal of passages that repeat an earlier one, by winnowing over line hashes.
-
-A gram is a line with as many following lines as it takes to reach ``GRAM_WORDS``
-words.  Of the grams that start within any ``GRAM_WORDS`` words, the one with the
-smallest hash is selected (Schleimer, Wilkerson and Aiken 2003), so two copies of a
-run of twice as many words always select a gram in common.  Selected grams are joined
-to their first occurrence, matches are extended line by line both ways, and the later
-run goes if it is long enough.  Only hashes and positions are shuffled; texts move once.
+"""Removal of passages that repeat an earlier one, by hashes of short runs of lines.
+
+From every line, the fewest lines ahead that reach ``RUN_WORDS`` words are a run, and so
+are the fewest lines back.  Every repeated passage of that many words, however long, is
+covered by such runs, each of which repeats too.  So a line goes exactly if one of its
+runs occurs earlier, and no two texts need to be compared.  Only hashes and positions are
+shuffled; texts move once.
 """
 
 from __future__ import annotations
@@ -16,65 +15,46 @@ from pyspark.sql import functions as F
 from ordercast.llm.common import WORD_PATTERN, read
 from ordercast.session import materialize
 
-#: Words of a gram, and words within which one gram is selected.
-GRAM_WORDS = 25
 #: Shortest repeated run that is removed, in words.
-RUN_WORDS = 2 * GRAM_WORDS
+RUN_WORDS = 50
 
 KEY = ("doc", "content")
 
 
 def lines_of(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Lines with words: position, hash, size, and the words before them in their text."""
+    """Lines with words: position, hash, size, and where they start and end in their text's words."""
     rows = docs.select(F.col(id_col).alias("doc"), F.xxhash64(text_col).alias("content"),
                        F.posexplode(F.split(text_col, "\n")).alias("pos", "line"))
     lines = rows.select(*KEY, "pos", F.xxhash64("line").alias("hash"),
                         F.regexp_count("line", F.lit(WORD_PATTERN)).alias("words")).where("words > 0")
     lines = lines.repartition(*KEY).dropDuplicates([*KEY, "pos"])
     order = Window.partitionBy(*KEY).orderBy("pos")
-    return lines.withColumns({
-        "start": F.coalesce(F.sum("words").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-        "rest": F.sum("words").over(order.rowsBetween(Window.currentRow, Window.unboundedFollowing))})
-
-
-def selected_grams(lines: DataFrame) -> DataFrame:
-    """The winnowed grams of every text, each with the lines around and in it."""
-    by_words = Window.partitionBy(*KEY).orderBy("start")
-    ahead = by_words.rangeBetween(0, GRAM_WORDS - 1)
-    line = F.struct("pos", "hash", "words")
-    grams = lines.withColumn("gram", F.xxhash64(
-        F.bit_xor("hash").over(ahead), F.min("hash").over(ahead), F.max("hash").over(ahead),
-        F.count("hash").over(ahead)))
-    full = F.col("rest") >= GRAM_WORDS
-    least = F.min(F.when(full, F.struct("gram", "pos"))).over(ahead)
-    return (grams.withColumns({
-        "pick": F.when(F.col("rest") >= RUN_WORDS, least["pos"]),
-        "before": F.collect_list(line).over(by_words.rangeBetween(-RUN_WORDS, -1)),
-        "after": F.collect_list(line).over(by_words.rangeBetween(0, RUN_WORDS + GRAM_WORDS))})
-        .withColumn("picks", F.collect_set("pick").over(by_words.rangeBetween(-GRAM_WORDS, 0)))
-        .where(F.array_contains("picks", F.col("pos"))).drop("pick", "picks"))
-
-
-def equal_ahead(mine: str, other: str) -> Column:
-    """How many lines two lists have in common from their start."""
-    same = F.zip_with(mine, other, lambda a, b: F.coalesce(a["hash"] == b["hash"], F.lit(False)))
-    first_change = F.array_position(same, F.lit(False))
-    return F.when(first_change == 0, F.size(same)).otherwise(first_change - 1).cast("int")
-
-
-def repeated_runs(grams: DataFrame) -> DataFrame:
+    return lines.withColumn("end", F.sum("words").over(order)).withColumn("start", F.col("end") - F.col("words"))
+
+
+def shortest_runs(lines: DataFrame) -> DataFrame:
+    """The shortest runs of ``RUN_WORDS`` words from every line, ahead and back, by hash."""
+    text = Window.partitionBy(*KEY)
+    ahead = text.orderBy("start").rangeBetween(0, RUN_WORDS - 1)
+    back = text.orderBy("end").rangeBetween(1 - RUN_WORDS, 0)
+
+    def run(over: Window) -> Column:
+        return F.struct(F.xxhash64(F.collect_list("hash").over(over)).alias("run"),
+                        F.min("pos").over(over).alias("first"), F.max("pos").over(over).alias("last"))
+
+    # Where the last line is needed to reach the size, the run back is also one ahead.
+    runs = lines.select(
+        *KEY, F.when(F.max("end").over(ahead) - F.col("start") >= RUN_WORDS, run(ahead)).alias("ahead"),
+        F.when(F.col("start") - F.min("start").over(back) >= RUN_WORDS, run(back)).alias("back"))
+    return (runs.select(*KEY, F.explode(F.array("ahead", "back")).alias("at")).where("at is not null")
+            .select(*KEY, "at.*"))
+
+
+def repeated_runs(runs: DataFrame) -> DataFrame:
     """Runs of lines (first, last) that repeat an earlier run, merged where they touch."""
-    place = F.struct("doc", "content", "pos")
-    sources = grams.groupBy("gram").agg(F.min(place).alias("source"), F.count("*").alias("n")).where("n > 1")
-    origin = grams.join(sources.select("gram", "source"), "gram").where(place == F.col("source")).select(
-        "gram", "source", F.col("before").alias("source_before"), F.col("after").alias("source_after"))
-    pairs = grams.join(origin, "gram").where(place > F.col("source"))
-    pairs = pairs.withColumns({"before": F.reverse("before"), "source_before": F.reverse("source_before")})
-    run = F.concat(F.slice("before", 1, equal_ahead("before", "source_before")),
-                   F.slice("after", 1, equal_ahead("after", "source_after")))
-    runs = pairs.select(*KEY, run.alias("run")).where(
-        F.aggregate("run", F.lit(0), lambda n, line: n + line["words"]) >= RUN_WORDS)
-    spans = runs.select(*KEY, F.array_min("run.pos").alias("first"), F.array_max("run.pos").alias("last"))
+    place = F.struct("doc", "content", "first")
+    sources = runs.groupBy("run").agg(F.min(place).alias("source"), F.count("*").alias("n")).where("n > 1")
+    spans = runs.join(sources, "run").where(place > F.col("source")).select(*KEY, "first", "last")
     order = Window.partitionBy(*KEY).orderBy("first", "last")
     reach = F.max("last").over(order.rowsBetween(Window.unboundedPreceding, -1))
     fresh = F.when(F.col("first") <= reach + 1, 0).otherwise(1)
@@ -89,7 +69,7 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     stays with its columns, a text that is repeated throughout becoming empty.  Null and
     empty texts are unchanged; rows equal in id and text are one text and stay equal.
     """
-    runs = repeated_runs(materialize(selected_grams(lines_of(docs, id_col, text_col))))
+    runs = repeated_runs(materialize(shortest_runs(lines_of(docs, id_col, text_col))))
     runs = runs.groupBy(*KEY).agg(F.collect_list(F.struct("first", "last")).alias("runs_to_drop"))
     runs = runs.select(F.col("doc").alias("doc_to_mend"), F.col("content").alias("content_to_mend"),
                        "runs_to_drop")

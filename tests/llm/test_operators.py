@@ -180,6 +180,18 @@ def test_repeated_passages_go_and_all_else_stays(spark):
     assert got == {**texts, 1: own[1] + "\nlast line", 2: "", 7: ""}
 
 
+def line(seed: int, words: int) -> str:
+    return prose(seed, words).replace("\n", " ")
+
+
+def test_repeated_passages_go_to_their_last_line(spark):
+    """A short line after a long paragraph, or before one, belongs to the passage."""
+    passage = "\n".join([line(700, 5), line(701, 200), prose(702, 60), line(703, 200), line(704, 5)])
+    frame = spark.createDataFrame([(0, passage), (1, "first line\n" + passage + "\nlast line")], "doc_id long, text string")
+    got = {r["doc_id"]: r["text"] for r in repeated_lines.drop_repeated_lines(frame).collect()}
+    assert got == {0: passage, 1: "first line\nlast line"}
+
+
 def test_mix_meets_its_targets_and_repeats(docs):
     plan = mixing.plan_mix(docs, "doc_id", "text", "source").toPandas()
     assert len(plan) == docs.count() and (plan.copies <= 2).all()
