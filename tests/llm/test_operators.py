@@ -192,6 +192,16 @@ def test_repeated_passages_go_to_their_last_line(spark):
     assert got == {0: passage, 1: "first line\nlast line"}
 
 
+def test_passages_around_a_frequent_line_are_found(spark):
+    """The line stands in other surroundings first; each passage around it still repeats."""
+    frequent = line(710, 30)
+    passages = [f"{line(720 + i, 12)}\n{frequent}\n{line(740 + i, 12)}" for i in range(8)]
+    rows = [(0, f"{line(711, 12)}\n{frequent}\n{line(712, 12)}"), *enumerate(passages, 1), *enumerate(passages, 11)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r["doc_id"]: r["text"] for r in repeated_lines.drop_repeated_lines(frame).collect()}
+    assert got == {i: text if i < 11 else "" for i, text in rows}
+
+
 def test_mix_meets_its_targets_and_repeats(docs):
     plan = mixing.plan_mix(docs, "doc_id", "text", "source").toPandas()
     assert len(plan) == docs.count() and (plan.copies <= 2).all()
