@@ -2,8 +2,10 @@
 
 A page becomes a tree of blocks.  Each block's density is its characters per tag,
 lowered where links hold much of the text; the subtree whose child densities have the
-largest sum is the article (Sun, Song and Liao 2011).  The least density on the way from
-the body to it is the page's threshold: other parts at or above it belong to the text too.
+largest sum is the core of the article (Sun, Song and Liao 2011).  What its enclosing
+article or main element holds, or its surroundings up to the next part set aside, belongs
+to the text too: headlines, lists and short sections.  The least density on the way from
+the body to the core is the page's threshold for all other parts.
 """
 
 from __future__ import annotations
@@ -29,6 +31,8 @@ RAW = frozenset("script style textarea title xmp".split())
 #: Elements that never hold an article's text.
 ASIDE = frozenset("""aside audio button canvas datalist dialog footer form head iframe menu nav noscript
     object script select style svg template textarea title video""".split())
+#: Those of them that are not shown as text beside the article; they do not end it.
+UNSEEN = ASIDE - {"aside", "dialog", "footer", "form", "menu", "nav"}
 #: Names of classes, ids and roles that mark parts beside the article.
 ASIDE_NAMES = re.compile(r"""(?:^|[\s_-])(?:ads?|adverts?|advertisements?|advertising|banners?|breadcrumbs?|
     comments?|complementary|consent|contentinfo|cookies?|discussion|disqus|footer|gdpr|masthead|menus?|
@@ -48,10 +52,14 @@ class Blocks:
         self.texts: list[tuple[int, str]] = []
         self.open: list[str] = []
         self.linked = 0
+        # Article and main elements, blocks with a headline, and parts set aside in each block.
+        self.articles: set[int] = set()
+        self.headlines: set[int] = set()
+        self.cuts = [0]
 
     def add(self, parent: int) -> int:
         for column, value in ((self.parent, parent), (self.chars, 0), (self.tags, 1),
-                              (self.link_chars, 0), (self.link_tags, 0)):
+                              (self.link_chars, 0), (self.link_tags, 0), (self.cuts, 0)):
             column.append(value)
         return len(self.parent) - 1
 
@@ -124,7 +132,9 @@ def parse_blocks(html: str) -> Blocks:
                 if tag == "br":
                     page.open.append(" ")
             continue
-        aside = aside or set_aside(tag, attributes, stack)
+        if not aside and set_aside(tag, attributes, stack):
+            aside = True
+            page.cuts[block] += tag not in UNSEEN
         if tag in RAW:
             found = re.compile(rf"</{tag}\b[^>]*>?", re.I).search(html, at)
             at = found.end() if found else end
@@ -132,6 +142,10 @@ def parse_blocks(html: str) -> Blocks:
         if not aside:
             if tag in BLOCKS:
                 block = page.add(block)
+                if tag in ("article", "main"):
+                    page.articles.add(block)
+                elif tag == "h1":
+                    page.headlines.add(block)
             else:
                 page.tags[block] += 1
             page.link_tags[block] += tag == "a"
@@ -147,9 +161,11 @@ def main_text(html: str | None) -> str:
         return ""
     n, parent = len(page.parent), page.parent
     chars, tags, link_chars, link_tags = page.chars, page.tags, page.link_chars, page.link_tags
+    cuts, has_headline = page.cuts, [i in page.headlines for i in range(n)]
     for i in range(n - 1, 0, -1):
-        for column in (chars, tags, link_chars, link_tags):
+        for column in (chars, tags, link_chars, link_tags, cuts):
             column[parent[i]] += column[i]
+        has_headline[parent[i]] |= has_headline[i]
     body = link_chars[0] / max(chars[0], 1)
 
     def density(i: int) -> float:
@@ -167,16 +183,28 @@ def main_text(html: str | None) -> str:
     direct = {block for block, _ in page.texts}
     sums = [max(s, densities[i]) if i in direct else s for i, s in enumerate(sums)]
     best = max(range(n), key=lambda i: (sums[i], -i))
-    path, at = {best}, best
+    path, whole, at = {best}, best, best
+    headline = best if has_headline[best] else None
     while at:
         at = parent[at]
         path.add(at)
+        if at in page.articles or cuts[at] == cuts[best]:
+            whole = at
+        if headline is None and has_headline[at]:
+            headline = at
     threshold = min(densities[i] for i in path)
+    # Between the core and the headline's block, only lists of links stay out.
+    near = set()
+    at = best
+    while headline is not None and at != headline:
+        at = parent[at]
+        near.add(at)
     chosen = [False] * n
     for i in range(n):
         outside = i not in path and parent[i] in path
-        chosen[i] = i == best or i > 0 and chosen[parent[i]] or outside and densities[i] >= threshold
-    return "\n\n".join(text for block, text in page.texts if chosen[block])
+        beside = outside and (densities[i] >= threshold or parent[i] in near and 2 * link_chars[i] < chars[i])
+        chosen[i] = i == whole or i > 0 and chosen[parent[i]] or beside
+    return "\n\n".join(text for block, text in page.texts if chosen[block] or block in near)
 
 
 def extract_main_text(pages: DataFrame, html_col: str, keep: list[str]) -> DataFrame:

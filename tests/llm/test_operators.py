@@ -170,6 +170,18 @@ def test_main_text_leaves_the_parts_beside_it():
     assert main_text.main_text("<div>" * 50_000 + "deep") == "deep"
 
 
+def test_main_text_keeps_short_parts_beside_the_main_block():
+    """Pages made up for the test: the long paragraphs stand in a block of their own."""
+    long = "<div>" + "<p>" + "</p><p>".join(prose(800 + i, 120) for i in range(4)) + "</p></div>"
+    story = f"<h1>Title</h1><p>By us</p>{long}<h2>More</h2><ul><li>one<li>two</ul><table><tr><td>3</table>"
+    for page in (f"<nav>Home</nav><article>{story}</article><footer>Us</footer>",
+                 f"<nav>Home</nav><main><div>{story}</div></main><footer>Us</footer>",
+                 f"<nav>Home</nav><div><div>{story}</div></div><footer>Us</footer>",
+                 f"<nav>Home</nav><div>{story}<div class=share>Share</div></div><footer>Us</footer>", story):
+        text = main_text.main_text(f"<html><head><title>T</title></head><body>{page}</body></html>").split("\n\n")
+        assert text[:2] == ["Title", "By us"] and text[-4:] == ["More", "one", "two", "3"] and len(text) == 10
+
+
 def test_repeated_passages_go_and_all_else_stays(spark):
     passage = prose(500, 60)
     own = {i: prose(600 + i, 45) for i in range(4)}
