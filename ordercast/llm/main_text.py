@@ -29,16 +29,18 @@ BLOCKS = frozenset("""address article aside blockquote body caption center dd de
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("script style textarea title xmp".split())
 #: Elements that never hold an article's text.
-ASIDE = frozenset("""aside audio button canvas datalist dialog footer form head iframe menu nav noscript
+ASIDE = frozenset("""aside audio button canvas datalist dialog footer head iframe menu nav noscript
     object script select style svg template textarea title video""".split())
 #: Those of them that are not shown as text beside the article; they do not end it.
-UNSEEN = ASIDE - {"aside", "dialog", "footer", "form", "menu", "nav"}
-#: Names of classes, ids and roles that mark parts beside the article.
+UNSEEN = ASIDE - {"aside", "dialog", "footer", "menu", "nav"}
+#: Names of classes, ids and roles that mark parts beside the article, unless they hold it.
 ASIDE_NAMES = re.compile(r"""(?:^|[\s_-])(?:ads?|adverts?|advertisements?|advertising|banners?|breadcrumbs?|
     comments?|complementary|consent|contentinfo|cookies?|discussion|disqus|footer|gdpr|masthead|menus?|
     modal|nav|navbar|navigation|newsletter|notices?|pagination|popup|promos?|recommended|related|replies|
     respond|search|share|sharing|sidebars?|signup|site-header|social|sponsored|subscribe|toolbar|topbar|
     widgets?)(?:$|[\s_-])""", re.I | re.X)
+#: Those of readers' comments, which may be longer than the article.
+READERS = re.compile(r"(?:^|[\s_-])(?:comments?|discussion|disqus|replies|respond)(?:$|[\s_-])", re.I)
 #: Elements that end an open element of the same kind, up to the element that holds both.
 SIBLINGS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
             "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"})}
@@ -72,22 +74,70 @@ class Blocks:
             self.open, self.linked = [], 0
 
 
-def set_aside(tag: str, attributes: str, inside: list) -> bool:
-    """Whether an element is a part beside the article."""
-    if tag in ASIDE:
-        return True
-    if tag == "header":
-        return not any(name in ("article", "main") for name, *_ in inside)
-    if tag in ("html", "body", "main", "article") or "=" not in attributes:
-        return False
-    return any(ASIDE_NAMES.search("".join(found)) for found in ATTRIBUTE.findall(attributes))
+class Parts:
+    """Forms, elements named as beside the article, and articles, with what they hold."""
+
+    def __init__(self):
+        self.parent, self.chars, self.kind, self.holds = [-1], [0], ["page"], [False]
+
+    def add(self, parent: int, kind: str) -> int:
+        for column, value in ((self.parent, parent), (self.chars, 0), (self.kind, kind), (self.holds, False)):
+            column.append(value)
+        return len(self.parent) - 1
+
+    def with_article(self) -> frozenset[int]:
+        """The forms and named elements that hold the article, so they are not beside it.
+
+        They hold a headline, a main element, the longest article element, or most of the
+        page's unlinked text.  The last does not count for readers' comments, nor beside an
+        article or main element with a headline.
+        """
+        if not {"named", "readers"} & set(self.kind):
+            return frozenset()
+        titled = self.holds.copy()
+        for i in range(len(self.parent) - 1, 0, -1):
+            self.chars[self.parent[i]] += self.chars[i]
+            titled[self.parent[i]] |= titled[i]
+        titled = [t and kind in ("article", "main") for t, kind in zip(titled, self.kind)]
+        elsewhere = [any(titled)] * len(titled)
+        for i in range(1, len(titled)):
+            elsewhere[i] = elsewhere[self.parent[i]] and not titled[i]
+        articles = [i for i, kind in enumerate(self.kind) if kind == "article"]
+        if articles:
+            self.holds[max(articles, key=self.chars.__getitem__)] = True
+        self.holds = [h or kind == "main" for h, kind in zip(self.holds, self.kind)]
+        for i in range(len(self.parent) - 1, 0, -1):
+            self.holds[self.parent[i]] |= self.holds[i]
+        return frozenset(i for i, kind in enumerate(self.kind) if kind in ("named", "readers") and (
+            self.holds[i] or kind == "named" and not elsewhere[i] and 2 * self.chars[i] > self.chars[0]))
 
 
-def parse_blocks(html: str) -> Blocks:
-    """Read a page's blocks, without the parts beside the article; tags may be left open."""
-    page, at, end = Blocks(), 0, len(html)
-    # Open elements: name, block, whether set aside, whether in a link.
-    stack = [("", 0, False, False)]
+def set_aside(tag: str, inside: list) -> bool:
+    """Whether an element is a part beside the article whatever it holds."""
+    return tag in ASIDE or tag == "header" and not any(name in ("article", "main") for name, *_ in inside)
+
+
+def part_kind(tag: str, attributes: str) -> str | None:
+    """``named`` or ``readers`` for what may be beside the article, or ``article`` or ``main``."""
+    if tag in ("html", "body", "main"):
+        return "main" if tag == "main" else None
+    names = ["".join(found) for found in ATTRIBUTE.findall(attributes)] if "=" in attributes else []
+    named = any(map(ASIDE_NAMES.search, names))
+    if tag == "article":
+        return None if named else "article"
+    if named:
+        return "readers" if any(map(READERS.search, names)) else "named"
+    return "named" if tag == "form" else None
+
+
+def parse_blocks(html: str, with_article: frozenset[int] = frozenset()) -> Blocks:
+    """Read a page's blocks, without the parts beside the article; tags may be left open.
+
+    A page is read again if parts ``with_article`` turn out to hold the article.
+    """
+    page, parts, at, end = Blocks(), Parts(), 0, len(html)
+    # Open elements: name, block, whether set aside, whether in a link, part (-1 where nothing counts).
+    stack = [("", 0, False, False, 0)]
 
     def close(place: int) -> None:
         page.end_text(stack[-1][1])
@@ -97,11 +147,14 @@ def parse_blocks(html: str) -> Blocks:
         token = TOKEN.match(html, at)
         at = token.end()
         slash, tag, attributes = token.groups()
-        _, block, aside, link = stack[-1]
+        _, block, aside, link, part = stack[-1]
         if tag is None:
-            if not aside and not token[0].startswith(("<!", "<?", "</")):
-                page.open.append(token[0])
-                page.linked += len(token[0]) * link
+            if part >= 0 and not token[0].startswith(("<!", "<?", "</")):
+                if not link:
+                    parts.chars[part] += len(token[0].strip())
+                if not aside:
+                    page.open.append(token[0])
+                    page.linked += len(token[0]) * link
             continue
         tag = tag.lower()
         if slash:
@@ -123,7 +176,7 @@ def parse_blocks(html: str) -> Blocks:
                     break
                 if stack[place][0] in within:
                     break
-            _, block, aside, link = stack[-1]
+            _, block, aside, link, part = stack[-1]
             if not aside:
                 page.end_text(block)
         if tag in VOID or attributes.endswith("/>") and tag not in BLOCKS:
@@ -132,8 +185,16 @@ def parse_blocks(html: str) -> Blocks:
                 if tag == "br":
                     page.open.append(" ")
             continue
-        if not aside and set_aside(tag, attributes, stack):
-            aside = True
+        outer = aside
+        if part >= 0:
+            if set_aside(tag, stack):
+                aside, part = True, -1
+            elif kind := part_kind(tag, attributes):
+                part = parts.add(part, kind)
+                aside = aside or kind in ("named", "readers") and part not in with_article
+            if tag == "h1" and part >= 0:
+                parts.holds[part] = True
+        if aside and not outer:
             page.cuts[block] += tag not in UNSEEN
         if tag in RAW:
             found = re.compile(rf"</{tag}\b[^>]*>?", re.I).search(html, at)
@@ -149,8 +210,10 @@ def parse_blocks(html: str) -> Blocks:
             else:
                 page.tags[block] += 1
             page.link_tags[block] += tag == "a"
-        stack.append((tag, block, aside, link or tag == "a"))
+        stack.append((tag, block, aside, link or tag == "a", part))
     page.end_text(stack[-1][1])
+    if not with_article and (found := parts.with_article()):
+        return parse_blocks(html, found)
     return page
 
 

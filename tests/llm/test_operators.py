@@ -182,6 +182,22 @@ def test_main_text_keeps_short_parts_beside_the_main_block():
         assert text[:2] == ["Title", "By us"] and text[-4:] == ["More", "one", "two", "3"] and len(text) == 10
 
 
+def test_main_text_keeps_articles_in_named_wrappers():
+    """Pages made up for the test: the wrapper's name or element suggests a part beside the article."""
+    story = "<p>" + "</p><p>".join(prose(810 + i, 60) for i in range(4)) + "</p>"
+    want = main_text.main_text(story)
+    comments = "<div class=comments><p>" + prose(820, 600) + "</p></div>"
+    for wrapper in ("form", "div class='content has-sidebar'", "div class=elementor-widget-container"):
+        end = f"</{wrapper.split()[0]}>"
+        assert main_text.main_text(f"<body><nav>Home</nav><{wrapper}>{story}{end}<footer>Us</footer>") == want
+        assert main_text.main_text(f"<main><h1>Title</h1><{wrapper}>{story}{end}</main>") == "Title\n\n" + want
+        page = f"<body><{wrapper}><article>{story}</article>{comments}<form>Sign up</form>{end}"
+        assert main_text.main_text(page) == want
+    assert main_text.main_text(f"<body><div><h1>Title</h1>{story}</div>{comments}") == "Title\n\n" + want
+    advert = "<div class=ad>" + prose(821, 9) + "</div>"
+    assert main_text.main_text(f"<body>{advert}<article><h1>Title</h1><p>Short.</article>") == "Title\n\nShort."
+
+
 def test_repeated_passages_go_and_all_else_stays(spark):
     passage = prose(500, 60)
     own = {i: prose(600 + i, 45) for i in range(4)}
