@@ -58,6 +58,15 @@ def test_the_tree_gives_every_context_a_distribution():
         assert np.exp2(-context_tree.code_lengths(all_bytes, tables)).sum() == pytest.approx(1)
 
 
+def test_the_tree_learns_from_seven_bytes_back(spark):
+    """Each word ends with the letter it starts with, six others between them."""
+    draw = random.Random(5)
+    rows = [(i, " ".join(f"{c}mmmmmm{c}" for c in draw.choices("abcdefghijklnopqrstu", k=200))) for i in range(40)]
+    got = context_tree.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), "doc_id", "text",
+                                   F.col("doc_id") % 4 != 1).where("held_out").toPandas()
+    assert got.bits_per_byte.max() < 0.7
+
+
 def test_scoring_learns_without_training_rows_or_rows(spark, docs):
     nothing = context_tree.score_texts(docs, "doc_id", "text", F.lit(False)).toPandas()
     assert len(nothing) == docs.count() and (nothing.train_tokens == 0).all()
