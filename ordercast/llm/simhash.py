@@ -165,9 +165,27 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def keep_first_of_groups(docs: DataFrame, words: int, distance: int) -> DataFrame:
-    """Keep one document of each group of near duplicates, the one with the smallest id."""
-    groups = group_near_duplicates(docs, "doc_id", "text", words, distance)
-    kept = groups.where("doc_id = component_id").groupBy("doc_id").agg(F.count("*").alias("copies"))
-    kept = materialize(kept)
-    out = docs.join(kept.select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
-    return out.dropDuplicates(["doc_id"]) if kept.where("copies > 1").head(1) else out
+    """Keep one document of each group of near duplicates, the one with the smallest id.
+
+    Documents without an id come last; among equal ids the text's hash decides.  Different
+    texts stay apart even if they share an id or have none.
+    """
+    def fingerprint(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in slices(frames, "text"):
+            prints = np.array([simhash(t, words) for t in frame["text"]], np.uint64)
+            yield frame.drop(columns="text").assign(print=prints.view(np.int64))
+
+    key = {"unnamed": F.col("doc_id").isNull(), "id": F.coalesce(F.col("doc_id").cast("long"), F.lit(0)),
+           "content": F.xxhash64("text")}
+    rows = ready(docs).select(*[c.alias(name) for name, c in key.items()], utf8("text").alias("text")).mapInPandas(
+        fingerprint, "unnamed boolean, id long, content long, print long")
+    # The number of equal rows rides along behind the key.
+    first = materialize(rows.groupBy("print", *key).agg(F.count("*").alias("copies"))
+                        .groupBy("print").agg(F.min(F.struct(*key, "copies")).alias("first")))
+    roots = connect(link_prints(first.select(F.col("print").alias("id"), "print"), distance))
+    kept = materialize(first.join(roots, F.col("print") == F.col("node"), "left")
+                       .groupBy(F.coalesce("root", "print")).agg(F.min("first").alias("first")).select("first.*"))
+    same = [kept[name] == c for name, c in zip(key, (docs["doc_id"].isNull(), F.coalesce(
+        docs["doc_id"].cast("long"), F.lit(0)), F.xxhash64(docs["text"])), strict=True)]
+    out = docs.join(kept, same, "left_semi")
+    return out.dropDuplicates(["doc_id", "text"]) if kept.where("copies > 1").head(1) else out

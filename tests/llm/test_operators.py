@@ -116,6 +116,15 @@ def test_simhash_groups_equal_brute_force(docs, monkeypatch):
     assert sorted(r[0] for r in kept.select("doc_id").collect()) == sorted(set(root.values()))
 
 
+def test_documents_without_an_id_of_their_own_stay(spark):
+    texts = [prose(900 + i, 80) for i in range(5)]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (8, texts[3]),
+            (None, texts[3]), (9, texts[4]), (9, texts[4])]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    got = [tuple(r) for r in simhash.keep_first_of_groups(frame, 4, 4).collect()]
+    assert sorted(got, key=str) == sorted([*rows[:2], *rows[3:5], rows[7]], key=str)
+
+
 def test_sketches_recover_the_exact_difference(docs, monkeypatch):
     monkeypatch.setattr(version_sketch, "RANGE_BYTES", 30_000)
     got = version_sketch.compare_versions(docs.dropDuplicates(["doc_id"]), "doc_id", "text").toPandas().set_index("doc_id")
