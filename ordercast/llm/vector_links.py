@@ -22,7 +22,8 @@ from ordercast.session import materialize
 
 #: Fewest and most pivots; between them, one for every 100 vectors.
 FEWEST, MOST = 16, 2048
-#: Nearest pivots that describe a vector, those whose lists it joins, and the least shared.
+#: Nearest pivots that describe a vector, those whose lists it joins, and the least shared
+#: (all, where there are fewer pivots).
 NEAREST, LISTED, SHARED = 10, 4, 3
 #: Members of a list that meet in one task, and rows of a comparison held at a time.
 PART, ROWS = 4096, 512
@@ -57,7 +58,7 @@ def compare_list(rows: pd.DataFrame, pivot: int, whole: bool, similar: float) ->
     links, labels = np.zeros(len(rows), np.int64), np.arange(len(rows))
     for at in range(0, len(rows), ROWS):
         own = slice(at, at + ROWS)
-        linked = member[own] @ member.T >= SHARED
+        linked = member[own] @ member.T >= min(SHARED, nearest.shape[1])
         linked &= vectors[own] @ vectors.T >= similar
         linked[np.arange(linked.shape[0]), np.arange(at, at + linked.shape[0])] = False
         if not whole:
@@ -85,9 +86,9 @@ def link_vectors(vectors: DataFrame, id_col: str, vector_col: str, similar: floa
 
     Returns the id, ``n_links``, ``component_id`` (the smallest id reachable, itself
     included) and ``kept``.  Vectors that are null, empty, zero, hold null or non-finite
-    components, or have another length than most, link with nothing.  Ids are whole
+    components link with nothing, others only with vectors of their length.  Ids are whole
     numbers; rows that repeat an id are vectors of their own.  Pivots are a sample of the
-    vectors, ``MOST`` at most; every vector is in the index.
+    vectors of each length, ``MOST`` at most; every vector is in the index.
     """
     spark = ready(vectors).sparkSession
     vector = F.col(vector_col).cast("array<double>")
@@ -95,21 +96,24 @@ def link_vectors(vectors: DataFrame, id_col: str, vector_col: str, similar: floa
         & F.exists(vector, lambda x: x != 0)
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), vector.alias("vector"),
                           F.coalesce(sound, F.lit(False)).alias("sound"))
-    usual = rows.where("sound").groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    usual = usual["n"] if usual else 0
-    keys = {"x": F.xxhash64("vector"), "y": F.xxhash64(F.lit(1), "vector")}
-    rows = rows.withColumns({"sound": F.col("sound") & (F.size("vector") == usual), **keys})
+    rows = rows.withColumns({"x": F.xxhash64("vector"), "y": F.xxhash64(F.lit(1), "vector")})
     entries = materialize(rows.where("sound").groupBy("x", "y").agg(
         F.min("id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector")))
-    n = entries.count()
-    drawn = entries.orderBy(F.xxhash64("x"), "y").limit(min(MOST, max(FEWEST, n // 100))).select("vector").toPandas()
-    pivots = spark.sparkContext.broadcast(unit_rows(drawn["vector"]) if n else np.zeros((0, 1)))
+    # Pivots by vector length, and the number of the first: no list holds vectors of two lengths.
+    drawn, total = {}, 0
+    for size, n in entries.groupBy(F.size("vector")).count().collect():
+        own = entries.where(F.size("vector") == size).orderBy(F.xxhash64("x"), "y").limit(
+            min(MOST, max(FEWEST, n // 100))).select("vector").toPandas()
+        drawn[size] = unit_rows(own["vector"]), total
+        total += len(own)
+    pivots = spark.sparkContext.broadcast(drawn)
 
     def describe(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            if len(frame):
-                near = np.argsort(-(unit_rows(frame["vector"]) @ pivots.value.T), axis=1, kind="stable")
-                yield frame.assign(nearest=list(near[:, :NEAREST].astype(np.int32)))
+            for size, own in frame.groupby(frame["vector"].map(len)):
+                known, first = pivots.value[size]
+                near = np.argsort(-(unit_rows(own["vector"]) @ known.T), axis=1, kind="stable")
+                yield own.assign(nearest=list((near[:, :NEAREST] + first).astype(np.int32)))
 
     described = entries.select("id", "copies", "vector").mapInPandas(
         describe, "id long, copies long, vector array<double>, nearest array<int>")

@@ -156,6 +156,16 @@ def test_vector_links_equal_brute_force(spark, monkeypatch):
     assert (got.kept == (got.vec_id == got.component_id)).all()
 
 
+def test_vectors_link_in_tables_of_any_shape(spark):
+    """Two distinct vectors are enough, and near copies of a rarer length are found too."""
+    two = [[1.0, 2.0, 3.0], [1.0, 2.0, 3.01]]
+    for found, links in ((two, [1, 1]), (two * 3, [5] * 6), (
+            [*two, *np.eye(5).tolist(), [1.0, 0.0, 0.0, 0.0, 0.01]], [1, 1, 1, 0, 0, 0, 0, 1])):
+        frame = spark.createDataFrame(list(enumerate(found)), "vec_id long, embedding array<double>")
+        got = vector_links.link_vectors(frame, "vec_id", "embedding", 0.95).toPandas().sort_values("vec_id")
+        assert got.n_links.tolist() == links
+
+
 def test_url_rules_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(url_rules, "RANGE_KEYS", 20)
     rules = [*url_rules.RULES, ("exa", "/", "block"), ("example.com", "/en/us/", "allow"), ("org", "/", "block")]
