@@ -21,7 +21,7 @@ from ordercast.llm.common import map_texts, read, ready, slices
 
 #: Hashed trigrams; the model has this many numbers per language.
 TRIGRAMS = 1 << 16
-#: Labelled documents per language that the model learns from, on average.
+#: Distinct labelled texts per language that the model learns from, on average.
 SAMPLE = 3000
 ROUNDS = 8
 UNKNOWN = "und"
@@ -55,15 +55,16 @@ def count_trigrams(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def learn_languages(docs: DataFrame, text_col: str, lang_col: str, sample: int = SAMPLE
                     ) -> tuple[list[str], np.ndarray]:
-    """Learn each label's trigram log likelihoods from about ``sample`` of its documents."""
+    """Learn each label's trigram log likelihoods from about ``sample`` of its distinct texts."""
     rows = ready(docs).select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")
                               ).where("text is not null and lang is not null")
-    sizes = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    sizes = {r["lang"]: r["n"] for r in rows.select("lang", F.xxhash64("text")).distinct()
+             .groupBy("lang").agg(F.count("*").alias("n")).collect()}
     if not sizes:
         return [], np.zeros((TRIGRAMS, 0), np.float32)
     share = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, sample / n))])
     drawn = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000
-    counts = (rows.where(drawn).mapInPandas(count_trigrams, "lang string, gram int, n long")
+    counts = (rows.where(drawn).distinct().mapInPandas(count_trigrams, "lang string, gram int, n long")
               .groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas())
     langs = sorted(counts["lang"].unique())
     table = np.full((TRIGRAMS, len(langs)), 0.1)

@@ -92,6 +92,16 @@ def test_languages_on_held_out_texts_and_mixtures(spark):
     assert {got[k] for k in ("none", "empty", "signs")} == {("und", 0.0)}
 
 
+def test_languages_are_learned_from_distinct_texts(spark):
+    """Made-up languages: one has few texts in many copies, and still gives all of them."""
+    texts = [" ".join(random.Random(i).choices(["zuka", "woxi", "qefy", "juvo"], k=30)) for i in range(3)]
+    rows = [(t, "few") for t in texts for _ in range(400)] + [(prose(950 + i, 30), "many") for i in range(20)]
+    frame = spark.createDataFrame(rows, "text string, lang string")
+    once = languages.learn_languages(frame.distinct(), "text", "lang", 20)
+    got = languages.learn_languages(frame, "text", "lang", 20)
+    assert got[0] == once[0] == ["few", "many"] and np.array_equal(got[1], once[1])
+
+
 def test_unidentified_texts_go_and_columns_stay(docs):
     kept = languages.drop_unidentified(docs)
     assert kept.columns == docs.columns
