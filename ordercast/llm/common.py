@@ -55,23 +55,24 @@ def slices(frames: Iterator[pd.DataFrame], column: str) -> Iterator[pd.DataFrame
                 yield frame.iloc[a:b]
 
 
-def map_texts(df: DataFrame, text: str, judge: Callable[[list[str]], list], added: T.StructType
-              ) -> DataFrame:
+def map_texts(df: DataFrame, text: str, judge: Callable[[list[str]], list], added: T.StructType,
+              limit: int = 4 << 20) -> DataFrame:
     """Append the columns that ``judge`` gives for a list of texts, null read as empty.
 
-    The columns of ``df`` pass unchanged, whatever their names and types.
+    The columns of ``df`` pass unchanged, whatever their names and types.  A list holds about
+    ``limit`` bytes of text, or one long text.
     """
-    names = [f"column_{i}" for i in range(len(df.columns))]
-    rows = df.select("*", F.coalesce(text, F.lit("")).alias("read")).toDF(*names, "read")
-    out = T.StructType([*rows.schema.fields[:-1], *[T.StructField(f"added_{f.name}", f.dataType) for f in added]])
+    place = [c.lower() for c in df.columns].index(text.lower())
+    rows = df.toDF(*[f"column_{i}" for i in range(len(df.columns))])
+    out = T.StructType([*rows.schema.fields, *[T.StructField(f"added_{f.name}", f.dataType) for f in added]])
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                for a, b in cuts(pc.binary_length(batch.column(len(names))).to_numpy()):
+                for a, b in cuts(pc.fill_null(pc.binary_length(batch.column(place)), 0).to_numpy(), limit):
                     part = batch.slice(a, b - a)
-                    found = judge(part.column(len(names)).to_pylist())
-                    yield pa.RecordBatch.from_arrays([*part.columns[:-1], *map(pa.array, found)], names=out.names)
+                    found = judge([t or "" for t in part.column(place).to_pylist()])
+                    yield pa.RecordBatch.from_arrays([*part.columns, *map(pa.array, found)], names=out.names)
 
     return ready(rows).mapInArrow(apply, out).toDF(*df.columns, *added.names)
 

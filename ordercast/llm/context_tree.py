@@ -32,9 +32,9 @@ from pyspark.sql import functions as F
 from ordercast.llm.common import blocks_for, read, ready, utf8
 from ordercast.session import materialize
 
-#: Context bytes, as many as fit a 64-bit key with the byte that follows, and how many of
-#: them the gathered upper part of the tree covers.
-DEPTH, UPPER = 7, 2
+#: Context bytes, and how many of them the gathered upper part of the tree covers.  Seven fit a
+#: 64-bit key with the byte that follows; the grams to count, send and answer grow with each.
+DEPTH, UPPER = 5, 2
 #: Text per block; a block's grams and words are counted and answered together.
 BLOCK_BYTES = 15 << 20
 #: Bytes of text turned into grams at a time.

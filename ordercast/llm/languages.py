@@ -24,6 +24,8 @@ TRIGRAMS = 1 << 16
 #: Distinct labelled texts per language that the model learns from, on average.
 SAMPLE = 3000
 ROUNDS = 8
+#: Bytes of text whose mixtures are estimated together; they take about 45 times as much memory.
+TOGETHER = 512 << 10
 UNKNOWN = "und"
 LETTERS = re.compile(r"[^\W\d_]+")
 
@@ -135,7 +137,8 @@ def identify(docs: DataFrame, text_col: str, langs: list[str], table: np.ndarray
                 best[i] = names[k]
         return [best, score]
 
-    return map_texts(docs, text_col, predict, T.StructType().add("lang_pred", "string").add("score", "double"))
+    return map_texts(docs, text_col, predict, T.StructType().add("lang_pred", "string").add("score", "double"),
+                     TOGETHER)
 
 
 def detect_languages(spark: SparkSession, root: str) -> DataFrame:

@@ -28,17 +28,19 @@ BLOCKS = frozenset("""address article aside blockquote body caption center dd de
     p pre section summary table tbody td tfoot th thead tr ul""".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("script style textarea title xmp".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Elements that never hold an article's text.
 ASIDE = frozenset("""aside audio button canvas datalist dialog footer head iframe menu nav noscript
     object script select style svg template textarea title video""".split())
 #: Those of them that are not shown as text beside the article; they do not end it.
 UNSEEN = ASIDE - {"aside", "dialog", "footer", "menu", "nav"}
 #: Names of classes, ids and roles that mark parts beside the article, unless they hold it.
-ASIDE_NAMES = re.compile(r"""(?:^|[\s_-])(?:ads?|adverts?|advertisements?|advertising|banners?|breadcrumbs?|
-    comments?|complementary|consent|contentinfo|cookies?|discussion|disqus|footer|gdpr|masthead|menus?|
-    modal|nav|navbar|navigation|newsletter|notices?|pagination|popup|promos?|recommended|related|replies|
-    respond|search|share|sharing|sidebars?|signup|site-header|social|sponsored|subscribe|toolbar|topbar|
-    widgets?)(?:$|[\s_-])""", re.I | re.X)
+ASIDE_NAMES = re.compile(r"""(?:^|[\s_-])(?:ads?|adverts?|advertisements?|advertising|breadcrumbs?|comments?|
+    consent|contentinfo|cookies?|disqus|footer|gdpr|masthead|modal|nav|navbar|navigation|newsletter|pagination|
+    popup|sidebars?|signup|site-header|sponsored|subscribe|topbar)(?:$|[\s_-])""", re.I | re.X)
+#: Names that an article's own sections have too.
+SUBJECT_NAMES = re.compile(r"""(?:^|[\s_-])(?:banners?|complementary|discussion|menus?|notices?|promos?|recommended|
+    related|replies|respond|search|share|sharing|social|toolbar|widgets?)(?:$|[\s_-])""", re.I | re.X)
 #: Those of readers' comments, which may be longer than the article.
 READERS = re.compile(r"(?:^|[\s_-])(?:comments?|discussion|disqus|replies|respond)(?:$|[\s_-])", re.I)
 #: Elements that end an open element of the same kind, up to the element that holds both.
@@ -79,12 +81,33 @@ class Parts:
 
     def __init__(self):
         self.parent, self.chars, self.kind, self.holds = [-1], [0], ["page"], [False]
-
-    def add(self, parent: int, kind: str) -> int:
-        for column, value in ((self.parent, parent), (self.chars, 0), (self.kind, kind), (self.holds, False)):
+        # Linked text, forms, dates and readers' comments in each part, and whether its name may
+        # be that of an article's section.
+        self.linked, self.forms, self.dates, self.comments, self.subject = [0], [0], [0], [0], [False]
+
+    def add(self, parent: int, kind: str, subject: bool = False) -> int:
+        for column, value in ((self.parent, parent), (self.chars, 0), (self.kind, kind), (self.holds, False),
+                              (self.linked, 0), (self.forms, 0), (self.dates, 0), (self.subject, subject),
+                              (self.comments, int(kind == "readers" and not subject))):
             column.append(value)
         return len(self.parent) - 1
 
+    def sections(self) -> set[int]:
+        """Parts of an article that only their names set apart.
+
+        Those that are mostly links, hold a form or comments, or several dates, are beside it.
+        """
+        columns = chars, linked, forms, dates, comments = [
+            c.copy() for c in (self.chars, self.linked, self.forms, self.dates, self.comments)]
+        for i in range(len(self.parent) - 1, 0, -1):
+            for column in columns:
+                column[self.parent[i]] += column[i]
+        inside = [False] * len(self.parent)
+        for i in range(1, len(inside)):
+            inside[i] = inside[self.parent[i]] or self.kind[self.parent[i]] in ("article", "main")
+        return {i for i, subject in enumerate(self.subject) if subject and inside[i] and linked[i] <= chars[i]
+                and not forms[i] and dates[i] < 2 and not comments[i]}
+
     def with_article(self) -> frozenset[int]:
         """The forms and named elements that hold the article, so they are not beside it.
 
@@ -94,6 +117,7 @@ class Parts:
         """
         if not {"named", "readers"} & set(self.kind):
             return frozenset()
+        sections = self.sections()
         titled = self.holds.copy()
         for i in range(len(self.parent) - 1, 0, -1):
             self.chars[self.parent[i]] += self.chars[i]
@@ -109,7 +133,7 @@ class Parts:
         for i in range(len(self.parent) - 1, 0, -1):
             self.holds[self.parent[i]] |= self.holds[i]
         return frozenset(i for i, kind in enumerate(self.kind) if kind in ("named", "readers") and (
-            self.holds[i] or kind == "named" and not elsewhere[i] and 2 * self.chars[i] > self.chars[0]))
+            i in sections or self.holds[i] or kind == "named" and not elsewhere[i] and 2 * self.chars[i] > self.chars[0]))
 
 
 def set_aside(tag: str, inside: list) -> bool:
@@ -117,17 +141,21 @@ def set_aside(tag: str, inside: list) -> bool:
     return tag in ASIDE or tag == "header" and not any(name in ("article", "main") for name, *_ in inside)
 
 
-def part_kind(tag: str, attributes: str) -> str | None:
-    """``named`` or ``readers`` for what may be beside the article, or ``article`` or ``main``."""
-    if tag in ("html", "body", "main"):
-        return "main" if tag == "main" else None
+def part_kind(tag: str, attributes: str) -> tuple[str | None, bool]:
+    """``named`` or ``readers`` for what may be beside the article, or ``article`` or ``main``.
+
+    The second value tells whether only a name that sections have too speaks for it.
+    """
+    if tag in ("html", "body", "main") or tag in HEADINGS:
+        return "main" if tag == "main" else None, False
     names = ["".join(found) for found in ATTRIBUTE.findall(attributes)] if "=" in attributes else []
-    named = any(map(ASIDE_NAMES.search, names))
+    certain = tag == "form" or any(map(ASIDE_NAMES.search, names))
+    named = certain or any(map(SUBJECT_NAMES.search, names))
     if tag == "article":
-        return None if named else "article"
+        return None if named else "article", False
     if named:
-        return "readers" if any(map(READERS.search, names)) else "named"
-    return "named" if tag == "form" else None
+        return "readers" if any(map(READERS.search, names)) else "named", not certain
+    return None, False
 
 
 def parse_blocks(html: str, with_article: frozenset[int] = frozenset()) -> Blocks:
@@ -150,8 +178,7 @@ def parse_blocks(html: str, with_article: frozenset[int] = frozenset()) -> Block
         _, block, aside, link, part = stack[-1]
         if tag is None:
             if part >= 0 and not token[0].startswith(("<!", "<?", "</")):
-                if not link:
-                    parts.chars[part] += len(token[0].strip())
+                (parts.linked if link else parts.chars)[part] += len(token[0].strip())
                 if not aside:
                     page.open.append(token[0])
                     page.linked += len(token[0]) * link
@@ -189,9 +216,13 @@ def parse_blocks(html: str, with_article: frozenset[int] = frozenset()) -> Block
         if part >= 0:
             if set_aside(tag, stack):
                 aside, part = True, -1
-            elif kind := part_kind(tag, attributes):
-                part = parts.add(part, kind)
-                aside = aside or kind in ("named", "readers") and part not in with_article
+            else:
+                parts.forms[part] += tag == "form"
+                parts.dates[part] += tag == "time"
+                kind, subject = part_kind(tag, attributes)
+                if kind:
+                    part = parts.add(part, kind, subject)
+                    aside = aside or kind in ("named", "readers") and part not in with_article
             if tag == "h1" and part >= 0:
                 parts.holds[part] = True
         if aside and not outer:

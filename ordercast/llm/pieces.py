@@ -27,8 +27,9 @@ from ordercast.llm.common import read, ready, slices
 SPACE = "▁"
 #: A space run belongs to the word after it; pieces never cross from a word to a space.
 UNITS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-#: Encodings of words that a worker remembers, and the longest such word.
-REMEMBERED, LONGEST = 800_000, 60
+#: Encodings of words that a worker remembers, twice as many at most, and the longest such word.
+#: A word takes about 160 bytes.
+REMEMBERED, LONGEST = 300_000, 60
 
 
 class PieceTransducer:
@@ -38,6 +39,7 @@ class PieceTransducer:
         self.model = sentencepiece.SentencePieceProcessor(model_proto=model)
         ids = range(self.model.get_piece_size())
         self.bytes, self.scores, self.trie, self.pairs, self.words = {}, {}, {}, {}, {}
+        self.older: dict[str, tuple[int, ...]] = {}
         self.output = [b""] * len(ids)
         self.unknown = self.model.unk_id()
         rules = sentencepiece_model_pb2.ModelProto.FromString(model).normalizer_spec
@@ -133,6 +135,8 @@ class PieceTransducer:
                 pair = path[-1][1] << 32 | arc[1]
                 allowed = pairs.get(pair)
                 if allowed is None:
+                    if len(pairs) >= REMEMBERED:
+                        pairs.clear()
                     allowed = pairs[pair] = self.may_follow(path[-1], arc)
                 if not allowed:
                     continue
@@ -158,10 +162,11 @@ class PieceTransducer:
         found = list(map(words.get, units))
         for i, unit in enumerate(units) if None in found else ():
             if found[i] is None:
-                found[i] = words.get(unit) or self.cheapest(unit)
+                found[i] = words.get(unit) or self.older.get(unit) or self.cheapest(unit)
                 if len(unit) <= LONGEST:
                     if len(words) >= REMEMBERED:
-                        words.clear()
+                        self.older, words = words, {}
+                        self.words = words
                     words[unit] = found[i]
         return np.fromiter(chain.from_iterable(found), np.int32)
 

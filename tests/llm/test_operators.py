@@ -58,10 +58,10 @@ def test_the_tree_gives_every_context_a_distribution():
         assert np.exp2(-context_tree.code_lengths(all_bytes, tables)).sum() == pytest.approx(1)
 
 
-def test_the_tree_learns_from_seven_bytes_back(spark):
-    """Each word ends with the letter it starts with, six others between them."""
+def test_the_tree_learns_from_its_whole_depth(spark):
+    """Each word ends with the letter it starts with, as far back as contexts reach."""
     draw = random.Random(5)
-    rows = [(i, " ".join(f"{c}mmmmmm{c}" for c in draw.choices("abcdefghijklnopqrstu", k=200))) for i in range(40)]
+    rows = [(i, " ".join(c + "m" * (context_tree.DEPTH - 1) + c for c in draw.choices("abcdefghijklnopqrstu", k=200))) for i in range(40)]
     got = context_tree.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), "doc_id", "text",
                                    F.col("doc_id") % 4 != 1).where("held_out").toPandas()
     assert got.bits_per_byte.max() < 0.7
@@ -236,6 +236,25 @@ def test_main_text_keeps_articles_in_named_wrappers():
     assert main_text.main_text(f"<body>{advert}<article><h1>Title</h1><p>Short.</article>") == "Title\n\nShort."
 
 
+def test_main_text_keeps_sections_named_like_side_parts():
+    """Pages made up for the test: names of an article's own sections, and real side parts among them."""
+    text = prose(830, 40).replace("\n", " ")
+    links = "<a href=/1>" + prose(831, 20) + "</a>"
+    kept = [f"<section id=discussion><p>{text}</section>", f'<section id="related-work"><p>{text}</section>',
+            f'<section class="search-methods"><p>{text}</section>', '<h2 id="search">Search</h2>', '<h2 id=comments>Notes</h2>']
+    gone = [f"<div class=related>{links}</div>", f"<div class=search><form>{text}</form></div>",
+            f"<section class=comments><p>{text}</section>", f"<div class=ad>{text}</div>",
+            f"<div id=discussion><p>Ann <time>May 1</time><p>{text}<p>Bo <time>May 2</time><p>{text}</div>",
+            f"<div id=discussion><div class=comment>{text}</div></div>"]
+    story = "<h1>Title</h1>" + "".join(f"<p>{prose(840 + i, 60)}</p>" for i in range(4))
+    for part in kept:
+        page = f"<body><nav>Home</nav><article>{story}{part}<p>The end.</article><footer>Us</footer>"
+        assert main_text.main_text(page).split("\n\n")[5:] == [re.sub("<.*?>", "", part), "The end."]
+    for part in gone:
+        page = f"<body><nav>Home</nav><article>{story}{part}<p>The end.</article><footer>Us</footer>"
+        assert main_text.main_text(page).split("\n\n")[5:] == ["The end."], part
+
+
 def test_repeated_passages_go_and_all_else_stays(spark):
     passage = prose(500, 60)
     own = {i: prose(600 + i, 45) for i in range(4)}
