@@ -1,10 +1,13 @@
-"""Removal of passages that repeat an earlier one, by hashes of short runs of lines.
-
-From every line, the fewest lines ahead that reach ``RUN_WORDS`` words are a run, and so
-are the fewest lines back.  Every repeated passage of that many words, however long, is
-covered by such runs, each of which repeats too.  So a line goes exactly if one of its
-runs occurs earlier, and no two texts need to be compared.  Only hashes and positions are
-shuffled; texts move once.
+"""Removal of passages that repeat an earlier one, by winnowing over line hashes.
+
+A window is the fewest lines that reach ``RUN_WORDS`` words from some line, ahead or back,
+and its line with the smallest hash is its fingerprint (Schleimer, Wilkerson and Aiken 2003).
+A passage of that many words holds whole windows, so all its copies share fingerprints.
+Where a fingerprint occurs at several places, its windows are the match extended both ways:
+each distinct one keeps its first occurrence, and the lines of all later ones go.  A line in
+the middle of a frequent one's different surroundings thus meets every text it shares a
+passage with, and no two texts need to be compared.  Only hashes and positions are shuffled;
+texts move once.
 """
 
 from __future__ import annotations
@@ -32,29 +35,39 @@ def lines_of(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return lines.withColumn("end", F.sum("words").over(order)).withColumn("start", F.col("end") - F.col("words"))
 
 
-def shortest_runs(lines: DataFrame) -> DataFrame:
-    """The shortest runs of ``RUN_WORDS`` words from every line, ahead and back, by hash."""
+def windows_of(lines: DataFrame) -> DataFrame:
+    """The windows from every line, ahead and back: first and last line, hash, and fingerprint."""
     text = Window.partitionBy(*KEY)
     ahead = text.orderBy("start").rangeBetween(0, RUN_WORDS - 1)
     back = text.orderBy("end").rangeBetween(1 - RUN_WORDS, 0)
 
-    def run(over: Window) -> Column:
+    def window(over: Window) -> Column:
         return F.struct(F.xxhash64(F.collect_list("hash").over(over)).alias("run"),
-                        F.min("pos").over(over).alias("first"), F.max("pos").over(over).alias("last"))
+                        F.min("pos").over(over).alias("first"), F.max("pos").over(over).alias("last"),
+                        F.min(F.struct("hash", "pos")).over(over).alias("mark"))
+
+    # Where the last line is needed to reach the size, the window back is also one ahead.
+    windows = lines.select(
+        *KEY, F.when(F.max("end").over(ahead) - F.col("start") >= RUN_WORDS, window(ahead)).alias("ahead"),
+        F.when(F.col("start") - F.min("start").over(back) >= RUN_WORDS, window(back)).alias("back"))
+    return (windows.select(*KEY, F.explode(F.array("ahead", "back")).alias("at")).where("at is not null")
+            .select(*KEY, "at.run", "at.first", "at.last", F.col("at.mark.hash").alias("mark"),
+                    F.col("at.mark.pos").alias("mark_pos")))
+
 
-    # Where the last line is needed to reach the size, the run back is also one ahead.
-    runs = lines.select(
-        *KEY, F.when(F.max("end").over(ahead) - F.col("start") >= RUN_WORDS, run(ahead)).alias("ahead"),
-        F.when(F.col("start") - F.min("start").over(back) >= RUN_WORDS, run(back)).alias("back"))
-    return (runs.select(*KEY, F.explode(F.array("ahead", "back")).alias("at")).where("at is not null")
-            .select(*KEY, "at.*"))
+def at_shared_marks(windows: DataFrame) -> DataFrame:
+    """The windows whose fingerprint occurs at more than one place."""
+    place = F.struct("doc", "content", "mark_pos")
+    shared = windows.groupBy("mark").agg(F.min(place).alias("first_place"), F.max(place).alias("last_place")
+                                         ).where("first_place <> last_place")
+    return windows.join(shared.select("mark"), "mark", "left_semi")
 
 
-def repeated_runs(runs: DataFrame) -> DataFrame:
-    """Runs of lines (first, last) that repeat an earlier run, merged where they touch."""
+def repeated_runs(windows: DataFrame) -> DataFrame:
+    """Runs of lines (first, last) whose windows repeat earlier ones, merged where they touch."""
     place = F.struct("doc", "content", "first")
-    sources = runs.groupBy("run").agg(F.min(place).alias("source"), F.count("*").alias("n")).where("n > 1")
-    spans = runs.join(sources, "run").where(place > F.col("source")).select(*KEY, "first", "last")
+    sources = windows.groupBy("run").agg(F.min(place).alias("source"), F.count("*").alias("n")).where("n > 1")
+    spans = windows.join(sources, "run").where(place > F.col("source")).select(*KEY, "first", "last")
     order = Window.partitionBy(*KEY).orderBy("first", "last")
     reach = F.max("last").over(order.rowsBetween(Window.unboundedPreceding, -1))
     fresh = F.when(F.col("first") <= reach + 1, 0).otherwise(1)
@@ -69,7 +82,7 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     stays with its columns, a text that is repeated throughout becoming empty.  Null and
     empty texts are unchanged; rows equal in id and text are one text and stay equal.
     """
-    runs = repeated_runs(materialize(shortest_runs(lines_of(docs, id_col, text_col))))
+    runs = repeated_runs(at_shared_marks(materialize(windows_of(lines_of(docs, id_col, text_col)))))
     runs = runs.groupBy(*KEY).agg(F.collect_list(F.struct("first", "last")).alias("runs_to_drop"))
     runs = runs.select(F.col("doc").alias("doc_to_mend"), F.col("content").alias("content_to_mend"),
                        "runs_to_drop")
