@@ -5,14 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Supported resampling frequencies and the step between two period starts.
-PERIOD_STEPS = {
-    "day": "INTERVAL 1 DAY",
-    "week": "INTERVAL 7 DAYS",
-    "month": "INTERVAL 1 MONTH",
-    "quarter": "INTERVAL 3 MONTHS",
-    "year": "INTERVAL 1 YEAR",
-}
+# Supported resampling frequencies.
+PERIODS = ("day", "week", "month", "quarter", "year")
 
 
 def period_start(day: Column, freq: str) -> Column:
@@ -24,7 +18,7 @@ def period_start(day: Column, freq: str) -> Column:
         return F.date_sub(d, F.weekday(d))
     if freq in ("month", "quarter", "year"):
         return F.trunc(d, freq)
-    raise ValueError(f"unsupported frequency {freq!r}; use one of {sorted(PERIOD_STEPS)}")
+    raise ValueError(f"unsupported frequency {freq!r}; use one of {PERIODS}")
 
 
 def period_end(start: Column, freq: str) -> Column:
@@ -39,13 +33,7 @@ def period_end(start: Column, freq: str) -> Column:
         return F.last_day(F.add_months(start, 2))
     if freq == "year":
         return F.last_day(F.add_months(start, 11))
-    raise ValueError(f"unsupported frequency {freq!r}; use one of {sorted(PERIOD_STEPS)}")
-
-
-def period_step(freq: str) -> Column:
-    if freq not in PERIOD_STEPS:
-        raise ValueError(f"unsupported frequency {freq!r}; use one of {sorted(PERIOD_STEPS)}")
-    return F.expr(PERIOD_STEPS[freq])
+    raise ValueError(f"unsupported frequency {freq!r}; use one of {PERIODS}")
 
 
 def monday_weekday(day: Column) -> Column:

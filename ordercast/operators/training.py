@@ -25,7 +25,7 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordercast.operators import additive, boosting
@@ -38,6 +38,8 @@ TREE_FEATURES = ("Month", "Year", "Quarter", "IsHoliday", "Lag1", "Lag2", "Rolli
                  "RollingStd")
 N_TRIALS = 20
 TRIAL_SEED = 42
+#: Deepest tree that a trial may ask for.
+MAX_DEPTH = 10
 MIN_TRAIN_ROWS = 2
 MIN_SERIES_ROWS = 4
 N_FOLDS = 3
@@ -226,16 +228,31 @@ TREE_FIELDS = [name for name, _ in FIT_FIELDS if name.startswith("tree_") and na
     "tree_fold_mae", "tree_fold_rmse", "tree_insample")]
 
 
-def score_inputs(models: DataFrame, key: str) -> DataFrame:
-    """Tree scores of each series' feature vectors in ``inputs``, numbered from 1 by ``step``."""
-    def run(batches):
-        for pdf in batches:
-            for r in pdf.to_dict("records"):
-                scores = trees_from_row(r).predict(np.stack(r["inputs"]))
-                yield pd.DataFrame({key: r[key], "step": np.arange(1, len(scores) + 1), "trees": scores})
+def tree_prediction() -> Column:
+    """The score of a fit's stored trees for the feature columns beside them, without leaving the JVM.
 
-    ship_package(models.sparkSession)
-    return models.mapInPandas(run, f"{key} string, step int, trees double")
+    Every tree is walked from its first node to a leaf; the result equals ``Trees.predict``.
+    """
+    inputs = F.array(*[F.col(c).cast("double") for c in TREE_FEATURES])
+    tree, feature, threshold, left, right, value = (
+        F.col(f"tree_{name}") for name in ("id", "feature", "threshold", "left", "right", "value"))
+
+    def step(node: Column, _: Column) -> Column:
+        split = F.get(feature, node)
+        return F.when(split < 0, node).when(F.get(inputs, split) < F.get(threshold, node), F.get(left, node)).otherwise(
+            F.get(right, node))
+
+    roots = F.filter(F.sequence(F.lit(0), F.size(tree) - 1), lambda i: (i == 0) | (F.get(tree, i) != F.get(tree, i - 1)))
+    levels = F.sequence(F.lit(1), F.lit(MAX_DEPTH))
+    scores = F.aggregate(roots, F.col("tree_base"),
+                         lambda total, root: total + F.get(value, F.aggregate(levels, root, step)))
+    return F.when(F.size(tree) > 0, scores).otherwise(F.col("tree_base"))
+
+
+def score_rows(features: DataFrame, fits: DataFrame, keys) -> DataFrame:
+    """Add the score ``trees`` of each row's own fitted model to any feature rows; null without a model."""
+    models = fits.select(*keys, *TREE_FIELDS)
+    return features.join(models, list(keys), "left").withColumn("trees", tree_prediction()).drop(*TREE_FIELDS)
 
 
 def next_inputs(calendar, prev1: float, prev2: float) -> np.ndarray:

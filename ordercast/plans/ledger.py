@@ -43,16 +43,14 @@ def ledger_by_day(spark: SparkSession, root: str) -> DataFrame:
 def write_ledger_csv(ledger: DataFrame, path: str) -> DataFrame:
     """Write the ledger as CSV with a header, newest order_date first; read it back.
 
+    Lines of one day are ordered by product and order, so that several tasks share a busy day.
     Quotes are doubled and cells may hold line breaks, so every text comes back as it was.
     """
-    (ledger.orderBy(F.col("order_date").desc())
+    (ledger.orderBy(F.col("order_date").desc(), "product_id", "order_number")
      .write.mode("errorifexists").option("header", True).option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
-    return (ledger.sparkSession.read.schema(LEDGER_SCHEMA).option("header", True)
-            .option("multiLine", True).option("escape", '"')
-            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-            .csv(path))
+    return tables.csv_reader(ledger.sparkSession).schema(LEDGER_SCHEMA).csv(path)
 
 
 def daily_ledger(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -101,19 +99,6 @@ def category_codes(spark: SparkSession, root: str) -> DataFrame:
     return splits.category_codes(_split(spark, root))
 
 
-def coded_samples(split: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """Training windows and validation windows, both with product and supplier codes."""
-    codes = splits.category_codes(split, (key, "supplier"))
-    train = splits.window_samples(split, key)
-    valid = splits.last_windows(split, key)
-    out = []
-    for s in (train, valid):
-        s = splits.attach_code(s, codes, key, key, "product_code")
-        s = splits.attach_code(s, codes, "supplier", "supplier", "supplier_code")
-        out.append(s)
-    return out[0], out[1]
-
-
 def window_samples(spark: SparkSession, root: str) -> DataFrame:
     """History and horizon windows cut from training rows, with category codes."""
     split = _split(spark, root)

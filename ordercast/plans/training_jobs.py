@@ -14,7 +14,7 @@ import hashlib
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordercast.operators import training
@@ -22,7 +22,7 @@ from ordercast.operators.features import holiday_dates
 from ordercast.operators.forecast import blend
 from ordercast.plans import monthly
 from ordercast.session import run_dir, shared_dir, stable_dir
-from ordercast.sources import registry, storage, tables
+from ordercast.sources import registry, snapshots, storage, tables
 from ordercast.sources.metrics_log import MetricsLog
 from ordercast.sources.sinks import write_parquet
 
@@ -58,6 +58,14 @@ def _features(spark: SparkSession, root: str, level: str) -> tuple[DataFrame, st
     return monthly.monthly_features_frame(spark, root), "SkuName"
 
 
+def stored_features(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """The feature table that ``monthly_features`` keeps in ``store``, built now if there is none."""
+    store = store or stable_dir(spark, "feature_tables", root)
+    if snapshots.current(spark, f"{store}/monthly_features") is None:
+        monthly.monthly_features(spark, root, store)
+    return snapshots.read_snapshot(spark, f"{store}/monthly_features")
+
+
 def fit_features(feats: DataFrame, key: str, folder: str) -> ModelRun:
     """Fit every series of a feature table; write the run's tables to ``folder``."""
     tables.require_columns(feats, [key, *monthly.FEATURE_TABLE_COLUMNS])
@@ -105,13 +113,17 @@ def _fold_summary(run: ModelRun, prefix: str) -> DataFrame:
         mean(mae).alias("mae"), mean(rmse).alias("rmse"))
 
 
-def scored_rows(run: ModelRun) -> DataFrame:
-    """Each modelled series' own rows with additive, tree and blended predictions."""
+def scored_rows(run: ModelRun, trees: Column | None = None) -> DataFrame:
+    """Each modelled series' own rows with additive, tree and blended predictions.
+
+    The trees' are those noted while fitting, or the column ``trees``.
+    """
+    noted = F.element_at("tree_insample", F.col("position") + 1)
     joined = run.rows.join(run.fits, ["dataset", run.key], "inner")
     scored = joined.select(
         "dataset", run.key, "OrderDate", F.col("NoOfPItems").alias("actual"),
         training.additive_prediction("OrderDate").alias("additive"),
-        F.element_at("tree_insample", F.col("position") + 1).alias("trees"))
+        (noted if trees is None else trees).alias("trees"))
     return blend(scored)
 
 
@@ -154,10 +166,10 @@ def fit_boosted_trees(spark: SparkSession, root: str) -> DataFrame:
 
 
 def score_models(spark: SparkSession, root: str) -> DataFrame:
-    """Additive, tree and blended predictions on every modelled series' own rows."""
+    """Additive, tree and blended predictions of the stored models on every modelled series' own rows."""
     run = model_run(spark, root)
-    return scored_rows(run).select("dataset", run.key, "OrderDate", "actual", "additive", "trees",
-                                   "yhat")
+    return scored_rows(run, training.tree_prediction()).select(
+        "dataset", run.key, "OrderDate", "actual", "additive", "trees", "yhat")
 
 
 def stage_counts(rows: DataFrame, key: str) -> DataFrame:
@@ -196,10 +208,9 @@ def series_results(run: ModelRun) -> DataFrame:
         "mae", "rmse")
 
 
-def _train(spark: SparkSession, root: str, level: str, store: str | None) -> DataFrame:
+def _train(spark: SparkSession, feats: DataFrame, key: str, store: str) -> DataFrame:
     """Fit, then add the models and metrics to the registry and metrics log in ``store``."""
-    store = store or stable_dir(spark, f"training_{level}", root)
-    run = fit_run(spark, root, level)
+    run = fit_features(feats, key, run_dir(spark, "model_run"))
     write_parquet(run.rows.select(run.key, *monthly.FEATURE_TABLE_COLUMNS, "dataset"),
                   f"{run.folder}/datasets", partition_by=["dataset"])
     write_parquet(stage_counts(run.rows, run.key), f"{run.folder}/stage_counts")
@@ -253,17 +264,20 @@ def long_metrics(run: ModelRun, result: DataFrame, run_id: str) -> DataFrame:
                        "value", "status")
 
 
-def train_forecasters(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+def train_forecasters(spark: SparkSession, root: str, store: str | None = None,
+                      feature_store: str | None = None) -> DataFrame:
     """Train, blend and score per-product forecasters on the cleaned and outlier sets.
 
+    Reads the monthly feature table of ``feature_store`` and fails if it lacks a column.
     Every call fits anew and adds a version of each model to the registry of ``store``.
     """
-    return _train(spark, root, "product", store)
+    feats = stored_features(spark, root, feature_store)
+    return _train(spark, feats, "SkuName", store or stable_dir(spark, "training_product", root))
 
 
 def train_forecasters_brand(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
-    """The same training at brand level."""
-    return _train(spark, root, "brand", store)
+    """The same training at brand level, on features computed for the purpose."""
+    return _train(spark, *_features(spark, root, "brand"), store or stable_dir(spark, "training_brand", root))
 
 
 def run_metrics_log(spark: SparkSession, root: str, run_id: str | None = None,
@@ -297,12 +311,10 @@ def _latest_rows(run: ModelRun, n: int) -> DataFrame:
 
 def ensemble_forecast(run: ModelRun) -> DataFrame:
     """Next three month ends: additive forecast blended with tree scores of the last rows."""
-    x = F.array(*[F.col(c).cast("double") for c in training.TREE_FEATURES])
-    inputs = _latest_rows(run, 3).groupBy(run.key).agg(
-        F.array_sort(F.collect_list(F.struct(-F.col("_r"), x.alias("x")))).alias("_rows"))
-    models = run.fits.where("dataset = 'cleaned'").join(inputs, run.key).select(
-        run.key, F.col("_rows.x").alias("inputs"), *training.TREE_FIELDS)
-    forecast = _future(run).join(training.score_inputs(models, run.key), [run.key, "step"], "left")
+    latest = _latest_rows(run, 3)
+    step = F.least(F.lit(3), F.max("_r").over(Window.partitionBy(run.key))) + 1 - F.col("_r")
+    scores = training.score_rows(latest.withColumn("step", step), run.fits.where("dataset = 'cleaned'"), [run.key])
+    forecast = _future(run).join(scores.select(run.key, "step", "trees"), [run.key, "step"], "left")
     return blend(forecast).select(run.key, "step", "ds", "additive", "trees", "yhat")
 
 

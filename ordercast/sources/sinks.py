@@ -1,4 +1,4 @@
-"""Writers: Parquet tables, CSV ledgers and JSON reports.
+"""Writers: Parquet tables and JSON reports.
 
 Each writer returns the table read back from where it was written, so a
 caller continues from the materialised copy rather than re-running the plan.
@@ -21,11 +21,6 @@ def write_parquet(df: DataFrame, path: str, partition_by=None, mode: str = "erro
     return df.sparkSession.read.parquet(path)
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """CSV with a header row; row order is whatever ``df`` is sorted by."""
-    df.write.mode(mode).option("header", True).csv(path)
-
-
 def write_json_report(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """One JSON document per row (reports are one row)."""
     df.coalesce(1).write.mode(mode).json(path)

@@ -16,9 +16,6 @@ RAW_ORDER_LINES = T.StructType(
     + [T.StructField("batch_file", T.StringType()),
        T.StructField("loaded_at", T.TimestampNTZType())])
 
-FEATURE_COLUMNS = ("Month", "Year", "Quarter", "IsHoliday", "Lag1", "Lag2",
-                   "RollingMean", "RollingStd")
-
 
 class MissingColumnsError(ValueError):
     """Raised when a table lacks columns a job needs; lists all of them."""
@@ -47,6 +44,12 @@ def po_lines(spark: SparkSession, root: str) -> DataFrame:
     return df
 
 
+def csv_reader(spark: SparkSession):
+    """CSV with a header row; cells may be quoted and hold commas, doubled quotes and line breaks."""
+    return spark.read.options(header=True, multiLine=True, quote='"', escape='"',
+                              ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+
+
 def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read one source file or folder, choosing the reader by extension.
 
@@ -56,7 +59,7 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
     """
     ext = os.path.splitext(path.rstrip("/"))[1].lower()
     if ext == ".csv":
-        reader = spark.read.option("header", True).option("mode", "PERMISSIVE")
+        reader = csv_reader(spark)
         if schema is not None:
             reader = reader.schema(schema)
         return reader.csv(path)
