@@ -9,8 +9,8 @@ into a few tasks.
 Two grouped passes run Python kernels (numpy) on executors:
 
 1. ``tune_trees``: 20 seeded trials x valid folds of boosted trees per
-   series, returning one row per (trial, fold) with its test MAE.  Spark
-   averages fold errors and picks each series' best trial.
+   series, the later ones near what did well before, returning one row per
+   trial with its mean test MAE.  Spark picks each series' best trial.
 2. ``fit_series``: with the chosen tree parameters, refits both models on
    each fold (fold errors for the additive model, the trees and their
    equal-weight blend) and on all rows (the stored models).
@@ -37,6 +37,8 @@ from ordercast.session import ship_package
 TREE_FEATURES = ("Month", "Year", "Quarter", "IsHoliday", "Lag1", "Lag2", "RollingMean",
                  "RollingStd")
 N_TRIALS = 20
+#: Trials drawn at random before errors guide the others, and how many of those are tried together.
+RANDOM_TRIALS, TOGETHER = 10, 5
 TRIAL_SEED = 42
 #: Deepest tree that a trial may ask for.
 MAX_DEPTH = 10
@@ -46,21 +48,37 @@ N_FOLDS = 3
 TEST_SHARE = 0.2
 
 
-def trial_table(n_trials: int = N_TRIALS, seed: int = TRIAL_SEED) -> list[tuple]:
-    """Seeded random-search trials: (trial, n_estimators, learning_rate, max_depth, mcw).
+#: Least and most of the trees' number, learning rate, depth and minimum child weight.
+LOWEST, HIGHEST = np.array([50, 0.01, 3, 1]), np.array([200, 0.3, MAX_DEPTH, 10])
 
-    Ranges: trees 50-200, learning rate 0.01-0.3 log-uniform, depth 3-10,
-    minimum child weight 1-10.
+
+def parameters(places: np.ndarray) -> np.ndarray:
+    """Tree parameters from places between 0 and 1; the learning rate is drawn by its logarithm."""
+    found = LOWEST + np.floor(places * (HIGHEST - LOWEST + 1))
+    found[:, 1] = LOWEST[1] * (HIGHEST[1] / LOWEST[1]) ** places[:, 1]
+    return found
+
+
+def suggest(places: np.ndarray, errors: np.ndarray, count: int, rng: np.random.Generator) -> np.ndarray:
+    """The next trials, where good ones so far lie more densely than the others.
+
+    Tree-structured Parzen estimation (Bergstra et al. 2011): each half is a mixture of bells
+    around its trials and a flat part; of many draws from the good half's, those with the
+    highest ratio of the two densities are tried.
     """
-    rng = np.random.default_rng(seed)
-    rows = []
-    for i in range(n_trials):
-        n_est = int(rng.integers(50, 201))
-        lr = float(math.exp(rng.uniform(math.log(0.01), math.log(0.3))))
-        depth = int(rng.integers(3, 11))
-        mcw = float(rng.integers(1, 11))
-        rows.append((i, n_est, lr, depth, mcw))
-    return rows
+    order = np.argsort(errors, kind="stable")
+    good, others = np.split(places[order], [max(2, len(order) // 4)])
+
+    def density(at: np.ndarray, centres: np.ndarray, width: float) -> np.ndarray:
+        bells = np.exp(-0.5 * ((at[:, None] - centres) / width) ** 2) / (width * math.sqrt(2 * math.pi))
+        return np.log((bells.sum(axis=1) + 1) / (len(centres) + 1)).sum(axis=1)
+
+    width = 0.2
+    drawn = good[rng.integers(len(good), size=64)] + rng.normal(scale=width, size=(64, places.shape[1]))
+    drawn = np.abs(drawn) % 2
+    drawn = np.clip(np.where(drawn > 1, 2 - drawn, drawn), 0, 1 - 1e-9)
+    ratio = density(drawn, good, width) - density(drawn, others, width)
+    return drawn[np.argsort(-ratio, kind="stable")[:count]]
 
 
 def training_rows(feats: DataFrame, key: str) -> DataFrame:
@@ -90,50 +108,54 @@ def _valid_folds(n: int, lo, hi):
     return [(f, int(lo[f]), int(hi[f])) for f in range(N_FOLDS) if lo[f] >= MIN_TRAIN_ROWS]
 
 
-TUNE_SCHEMA = "dataset string, {key} string, trial int, fold int, mae double"
+TUNE_SCHEMA = ("dataset string, {key} string, trial int, n_estimators int, learning_rate double, max_depth int, "
+               "min_child_weight double, mean_fold_mae double")
 
 
-def tune_trees(rows: DataFrame, key: str, trials: list[tuple]) -> DataFrame:
-    """Fold test MAE of every trial for every (dataset, series) with enough rows."""
+def tune_trees(rows: DataFrame, key: str, n_trials: int = N_TRIALS, random_trials: int = RANDOM_TRIALS) -> DataFrame:
+    """Every trial's parameters and mean fold MAE for every (dataset, series) with enough rows.
+
+    The first ``random_trials`` are drawn alike for all series, the others per series by what
+    its earlier trials have shown.  Series without a valid fold return no row.
+    """
     cols = ["dataset", key, "position", "n", "fold_lo", "fold_hi", "NoOfPItems", *TREE_FEATURES]
     eligible = rows.filter(F.col("n") >= MIN_SERIES_ROWS).select(*cols)
-    params = np.array([t[1:] for t in trials], dtype=float)
+    names = [part.split()[0] for part in TUNE_SCHEMA.format(key=key).split(", ")]
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("position")
         n = len(pdf)
         folds = _valid_folds(n, pdf["fold_lo"].iloc[0], pdf["fold_hi"].iloc[0])
         if not folds:
-            return pd.DataFrame(columns=["dataset", key, "trial", "fold", "mae"])
+            return pd.DataFrame(columns=names)
         X = pdf[list(TREE_FEATURES)].to_numpy(dtype=float)
         y = pdf["NoOfPItems"].to_numpy(dtype=float)
-        pos = np.arange(n)
-        fits = [(t, f, lo, hi) for t in range(len(trials)) for (f, lo, hi) in folds]
-        train = np.array([(pos < lo).astype(float) for (_, _, lo, _) in fits])
-        p = params[[t for (t, _, _, _) in fits]]
-        pred = boosting.boost(X, y, train, p[:, 0], p[:, 1], p[:, 2], p[:, 3])
-        out = []
-        for i, (t, f, lo, hi) in enumerate(fits):
-            test = slice(lo, hi)
-            out.append((pdf["dataset"].iloc[0], pdf[key].iloc[0], trials[t][0], f,
-                        float(np.mean(np.abs(y[test] - pred[i, test])))))
-        return pd.DataFrame(out, columns=["dataset", key, "trial", "fold", "mae"])
+        train = np.array([(np.arange(n) < lo).astype(float) for _, lo, _ in folds])
+        rng = np.random.default_rng(TRIAL_SEED)
+        places, errors = np.empty((0, 4)), np.empty(0)
+        while len(places) < n_trials:
+            new = rng.random((min(random_trials, n_trials), 4)) if not len(places) else suggest(
+                places, errors, min(TOGETHER, n_trials - len(places)), rng)
+            p = np.repeat(parameters(new), len(folds), axis=0)
+            pred = boosting.boost(X, y, np.tile(train, (len(new), 1)), p[:, 0], p[:, 1], p[:, 2], p[:, 3])
+            off = [np.mean(np.abs(y[lo:hi] - pred[i, lo:hi])) for i, (_, lo, hi) in enumerate(folds * len(new))]
+            places = np.concatenate([places, new])
+            errors = np.concatenate([errors, np.reshape(off, (len(new), -1)).mean(axis=1)])
+        found = parameters(places)
+        return pd.DataFrame({"dataset": pdf["dataset"].iloc[0], key: pdf[key].iloc[0], "trial": np.arange(n_trials),
+                             "n_estimators": found[:, 0].astype(int), "learning_rate": found[:, 1],
+                             "max_depth": found[:, 2].astype(int), "min_child_weight": found[:, 3],
+                             "mean_fold_mae": errors})
 
     ship_package(rows.sparkSession)
     return _spread(eligible, ["dataset", key]).groupBy("dataset", key).applyInPandas(
         run, TUNE_SCHEMA.format(key=key))
 
 
-def choose_trials(fold_mae: DataFrame, key: str, trials: list[tuple], spark) -> DataFrame:
-    """Mean fold MAE per trial with its parameters; ``chosen`` marks the best trial per series."""
-    params = spark.createDataFrame(trials, "trial int, n_estimators int, learning_rate double, "
-                                           "max_depth int, min_child_weight double")
-    per_trial = fold_mae.groupBy("dataset", key, "trial").agg(F.avg("mae").alias("mean_fold_mae"))
+def choose_trials(trials: DataFrame, key: str) -> DataFrame:
+    """Mark the best trial of each series as ``chosen``; the earlier one on ties."""
     w = Window.partitionBy("dataset", key).orderBy("mean_fold_mae", "trial")
-    ranked = per_trial.withColumn("chosen", F.row_number().over(w) == 1)
-    return ranked.join(F.broadcast(params), "trial").select(
-        "dataset", key, "trial", "n_estimators", "learning_rate", "max_depth",
-        "min_child_weight", "mean_fold_mae", "chosen")
+    return trials.withColumn("chosen", F.row_number().over(w) == 1)
 
 
 FIT_FIELDS = [

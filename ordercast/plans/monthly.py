@@ -9,7 +9,7 @@ calendar is broadcast after a size check.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ordercast.operators import cleaning
@@ -116,11 +116,12 @@ def monthly_features(spark: SparkSession, root: str, store: str | None = None) -
     The numbers of duplicate and incomplete lines removed are kept with the table.
     """
     store = store or stable_dir(spark, "feature_tables", root)
-    months = materialize(counted_demand(tables.po_lines(spark, root)))
-    removed = months.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("duplicate_rows", "incomplete_rows")])
+    removed = Observation()
+    months = materialize(counted_demand(tables.po_lines(spark, root)).observe(
+        removed, *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("duplicate_rows", "incomplete_rows")]))
     demand = resample_demand(months.where("NoOfPItems IS NOT NULL"), ["SkuName"], "OrderDate", "NoOfPItems")
     feats = build_feature_table(demand, tables.load_table(spark, root, "holidays"))
-    return replace_table(feats, f"{store}/monthly_features", **removed.first().asDict())
+    return replace_table(feats, f"{store}/monthly_features", **removed.get)
 
 
 def weekly_features(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:

@@ -14,7 +14,7 @@ import hashlib
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordercast.operators import training
@@ -42,7 +42,7 @@ def input_fingerprint(spark: SparkSession, root: str, names, level: str) -> str:
     """A short hash of the input tables (paths, sizes, modification times) and settings."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    parts = [level, str(training.N_TRIALS), str(training.TRIAL_SEED), "v1"]
+    parts = [level, str(training.N_TRIALS), str(training.TRIAL_SEED), "v2"]
     for name in names:
         path = jvm.org.apache.hadoop.fs.Path(tables.table_path(root, name))
         fs = path.getFileSystem(conf)
@@ -67,12 +67,15 @@ def stored_features(spark: SparkSession, root: str, store: str | None = None) ->
 
 
 def fit_features(feats: DataFrame, key: str, folder: str) -> ModelRun:
-    """Fit every series of a feature table; write the run's tables to ``folder``."""
+    """Fit every series of a feature table; write the run's tables to ``folder``.
+
+    The stages are counted by the job that writes the rows.
+    """
     tables.require_columns(feats, [key, *monthly.FEATURE_TABLE_COLUMNS])
-    trials = training.trial_table()
-    rows = write_parquet(training.training_rows(feats, key), f"{folder}/rows")
-    fold_mae = write_parquet(training.tune_trees(rows, key, trials), f"{folder}/fold_mae")
-    chosen = write_parquet(training.choose_trials(fold_mae, key, trials, feats.sparkSession), f"{folder}/trials")
+    counts = Observation()
+    rows = write_parquet(training.training_rows(feats, key).observe(counts, *stage_counts()), f"{folder}/rows")
+    write_parquet(feats.sparkSession.createDataFrame([counts.get]), f"{folder}/stage_counts")
+    chosen = write_parquet(training.choose_trials(training.tune_trees(rows, key), key), f"{folder}/trials")
     fits = write_parquet(training.fit_series(rows, chosen, key), f"{folder}/fits")
     return ModelRun(key, rows, chosen, fits, folder)
 
@@ -130,7 +133,7 @@ def scored_rows(run: ModelRun, trees: Column | None = None) -> DataFrame:
 # -- jobs --------------------------------------------------------------------------------
 
 def tune_boosted_trees(spark: SparkSession, root: str) -> DataFrame:
-    """Seeded random search of tree parameters per dataset and product."""
+    """Seeded search of tree parameters per dataset and product, guided by earlier trials."""
     return model_run(spark, root).trials
 
 
@@ -172,27 +175,23 @@ def score_models(spark: SparkSession, root: str) -> DataFrame:
         "dataset", run.key, "OrderDate", "actual", "additive", "trees", "yhat")
 
 
-def stage_counts(rows: DataFrame, key: str) -> DataFrame:
-    """One row: what training receives, splits off, trains and skips; ``rows`` as in a run."""
-    per_series = rows.groupBy("dataset", key).agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(F.col("NoOfPItems").isNull()).alias("unfilled"))
-    cleaned, enough = F.col("dataset") == "cleaned", F.col("n") >= training.MIN_SERIES_ROWS
-
-    def total(name, where=F.lit(True)):
-        return F.coalesce(F.sum(F.when(where, F.col(name))), F.lit(0))
-
-    return per_series.agg(
-        total("n").alias("input_rows"), total("unfilled").alias("unfilled_targets"),
-        total("n", cleaned).alias("cleaned_rows"), total("n", ~cleaned).alias("outlier_rows"),
-        F.count_if(cleaned & enough).alias("cleaned_trained"), F.count_if(cleaned & ~enough).alias("cleaned_skipped"),
-        F.count_if(~cleaned & enough).alias("outlier_trained"), F.count_if(~cleaned & ~enough).alias("outlier_skipped"))
+def stage_counts() -> list[Column]:
+    """What training receives, splits off, trains and skips, as aggregates over a run's rows."""
+    cleaned, first, enough = (F.col("dataset") == "cleaned", F.col("position") == 0,
+                              F.col("n") >= training.MIN_SERIES_ROWS)
+    return [F.count(F.lit(1)).alias("input_rows"), F.count_if(F.col("NoOfPItems").isNull()).alias("unfilled_targets"),
+            F.count_if(cleaned).alias("cleaned_rows"), F.count_if(~cleaned).alias("outlier_rows"),
+            F.count_if(first & cleaned & enough).alias("cleaned_trained"),
+            F.count_if(first & cleaned & ~enough).alias("cleaned_skipped"),
+            F.count_if(first & ~cleaned & enough).alias("outlier_trained"),
+            F.count_if(first & ~cleaned & ~enough).alias("outlier_skipped")]
 
 
 def training_stage_counts(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """The counts of a training run over the product feature table, without the fits."""
     feats, key = _features(spark, root, "product")
     out_dir = out_dir or run_dir(spark, "training_stage_counts")
-    return write_parquet(stage_counts(training.training_rows(feats, key), key), f"{out_dir}/stage_counts")
+    return write_parquet(training.training_rows(feats, key).agg(*stage_counts()), f"{out_dir}/stage_counts")
 
 
 def series_results(run: ModelRun) -> DataFrame:
@@ -213,7 +212,6 @@ def _train(spark: SparkSession, feats: DataFrame, key: str, store: str) -> DataF
     run = fit_features(feats, key, run_dir(spark, "model_run"))
     write_parquet(run.rows.select(run.key, *monthly.FEATURE_TABLE_COLUMNS, "dataset"),
                   f"{run.folder}/datasets", partition_by=["dataset"])
-    write_parquet(stage_counts(run.rows, run.key), f"{run.folder}/stage_counts")
     result = write_parquet(series_results(run), f"{run.folder}/result")
     register_run(spark, run, f"{store}/registry")
     MetricsLog(spark, f"{store}/metrics").append(long_metrics(run, result, run.folder.rsplit("/", 1)[-1]))

@@ -88,11 +88,15 @@ def test_batched_fits_equal_single_fits():
         assert np.allclose(batched[f], single[0])
 
 
-def test_trials_are_seeded_and_in_range():
-    a, b = training.trial_table(), training.trial_table()
-    assert a == b and len(a) == 20
-    for _, n_est, lr, depth, mcw in a:
-        assert 50 <= n_est <= 200 and 0.01 <= lr <= 0.3 and 3 <= depth <= 10 and 1 <= mcw <= 10
+def test_trials_are_in_range_and_move_to_the_good_ones():
+    rng = np.random.default_rng(5)
+    places = rng.random((300, 4))
+    found = training.parameters(np.concatenate([places, np.zeros((1, 4)), np.full((1, 4), 1 - 1e-9)]))
+    assert (found.min(axis=0) == training.LOWEST).all() and np.allclose(found.max(axis=0), training.HIGHEST)
+    assert (found[:, [0, 2, 3]] % 1 == 0).all()
+    errors = np.abs(places[:20] - 0.7).sum(axis=1)
+    more = training.suggest(places[:20], errors, 5, rng)
+    assert more.shape == (5, 4) and np.abs(more - 0.7).sum(axis=1).mean() < errors.mean()
 
 
 def test_additive_expression_matches_numpy(spark):

@@ -10,9 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordercast.operators import boosting, features, training
-from ordercast.plans import global_jobs, ledger, training_jobs
+from ordercast.plans import global_jobs, ledger, monthly, training_jobs
 from ordercast.sources import feature_store, raw_zone
-from ordercast.sources.snapshots import replace_table
+from ordercast.sources.snapshots import current, replace_table
 from ordercast.sources.tables import MissingColumnsError
 
 ROWS = "k int, v string, batch_file string, loaded_at timestamp_ntz"
@@ -65,6 +65,15 @@ def test_training_fails_on_a_stored_table_without_a_column(spark, small_root, tm
         training_jobs.train_forecasters(spark, small_root, str(tmp_path / "models"), str(tmp_path))
 
 
+def test_counts_come_from_the_jobs_that_write(spark, small_root, tmp_path):
+    monthly.monthly_features(spark, small_root, str(tmp_path))
+    kept, counts = current(spark, f"{tmp_path}/monthly_features"), monthly.load_stage_counts(spark, small_root).first()
+    assert (kept["duplicate_rows"], kept["incomplete_rows"]) == (counts.duplicate_rows, counts.incomplete_rows)
+    run = training_jobs.fit_run(spark, small_root, "brand", str(tmp_path / "run"))
+    seen = spark.read.parquet(f"{run.folder}/stage_counts").first()
+    assert seen.asDict() == run.rows.agg(*training_jobs.stage_counts()).first().asDict() and seen.cleaned_trained
+
+
 def test_demand_is_read_by_name_else_from_a_file(spark, small_root, tmp_path):
     day = dt.datetime(2024, 1, 1)
     lines = spark.createDataFrame([(dt.date(2024, 1, d), "milk", 2.0, "b", day) for d in (1, 3)],
