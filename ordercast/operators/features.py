@@ -13,19 +13,51 @@ def add_calendar(df: DataFrame, date_col: str) -> DataFrame:
     return df.withColumns({"Month": F.month(d), "Year": F.year(d), "Quarter": F.quarter(d)})
 
 
+#: Days between two recurrences of a holiday that follows the moon.
+LUNAR_YEAR = 354.367
+#: Years after the holiday table's last one whose holidays are worked out.
+YEARS_AHEAD = 10
+
+
+def recurring_holidays(holidays: DataFrame, country: str = "PK", years: int = YEARS_AHEAD) -> DataFrame:
+    """Holidays of the ``years`` after the last one in the table, by the dates of each name so far.
+
+    A name that always falls on one day of the year stays there (29 February in leap years);
+    any other recurs every ``LUNAR_YEAR`` days after its latest date.  Names with a single date
+    are left out.  Returns ``date``, ``name`` and ``kind``.
+    """
+    known = holidays.where((F.col("country") == country) & F.col("name").isNotNull() & F.col("date").isNotNull()).select(
+        "name", F.col("date").cast("date").alias("date")).distinct()
+    names = known.groupBy("name").agg(
+        F.max("date").alias("latest"), F.count(F.lit(1)).alias("n"),
+        (F.count_distinct(F.date_format("date", "MM-dd")) == 1).alias("fixed")).where("n > 1")
+    last = known.agg(F.year(F.max("date")).alias("last_year"))
+    steps = F.sequence(F.lit(1), F.lit(2 * years + 2))
+    # In years without a 29 February, that day comes out as the 28th and is dropped below.
+    yearly = F.transform(steps, lambda k: F.add_months("latest", 12 * k))
+    lunar = F.transform(steps, lambda k: F.date_add("latest", F.round(k * F.lit(LUNAR_YEAR)).cast("int")))
+    dates = names.crossJoin(F.broadcast(last)).select(
+        "name", "latest", "last_year", "fixed", F.explode(F.when(F.col("fixed"), yearly).otherwise(lunar)).alias("date"))
+    ahead = F.year("date") - F.col("last_year")
+    return dates.where((ahead > 0) & (ahead <= years) & (~F.col("fixed") | (F.day("date") == F.day("latest")))).select(
+        "date", "name", F.when(F.col("fixed"), "fixed").otherwise("lunar").alias("kind"))
+
+
 def holiday_dates(holidays: DataFrame, country: str = "PK") -> DataFrame:
-    """Distinct public-holiday dates of one country, with holiday-name counts."""
-    return (holidays.filter(F.col("country") == country)
-            .groupBy(F.col("date").cast("date").alias("date"))
-            .agg(F.count_distinct("name").cast("int").alias("n_holidays")))
+    """Distinct public-holiday dates of one country, with holiday-name counts.
+
+    Years that the table lacks have the recurring holidays.
+    """
+    known = holidays.where(F.col("country") == country).select(F.col("date").cast("date").alias("date"), "name")
+    return known.unionByName(recurring_holidays(holidays, country).select("date", "name")).groupBy("date").agg(
+        F.count_distinct("name").cast("int").alias("n_holidays"))
 
 
 def add_holiday_flag(df: DataFrame, date_col: str, holidays: DataFrame,
                      country: str = "PK", flag_col: str = "IsHoliday") -> DataFrame:
     """1 when ``date_col`` is a public holiday of ``country``, else 0.
 
-    The holiday calendar is a bounded dimension (days x countries); it is
-    broadcast after a size check, so the fact side is never shuffled for it.
+    The holiday calendar is small and does not grow with the data, so Spark broadcasts it.
     """
     days = (holiday_dates(holidays, country).select(
         F.col("date").alias("_hday")))

@@ -46,6 +46,19 @@ FROM winners
 QUALIFY row_number() OVER (PARTITION BY order_date, product_id
                            ORDER BY loaded_at DESC, batch_file DESC) = 1"""
 
+
+
+def _as_of(time: str) -> str:
+    return LEDGER_FEATURE_UPSERT_SQL.replace(
+        "FROM po_lines", f"FROM (SELECT * FROM po_lines WHERE loaded_at < TIMESTAMP '{time}')")
+
+
+FEATURE_TABLE_CHANGES_SQL = "WITH a AS (" + _as_of("2024-01-01") + "), b AS (" + _as_of("2025-01-01") + """)
+SELECT order_date, product_id, CASE WHEN a.quantity IS NULL THEN 'added' ELSE 'replaced' END AS change,
+       a.quantity AS old_quantity, b.quantity AS new_quantity, b.batch_file
+FROM b LEFT JOIN a USING (order_date, product_id)
+WHERE a.quantity IS NULL OR (a.order_number, a.supplier, a.quantity) <> (b.order_number, b.supplier, b.quantity)"""
+
 PUBLISHED_DEMAND_CHECK_SQL = "WITH p AS (SELECT product_id, count(*) AS n, sum(quantity) AS q FROM (" \
     + LEDGER_FEATURE_UPSERT_SQL + ") GROUP BY 1), l AS (SELECT product_id, count(*) AS n, sum(quantity) AS q FROM (" \
     + DAILY_LEDGER_SQL + """) GROUP BY 1)

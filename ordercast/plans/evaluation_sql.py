@@ -177,3 +177,32 @@ SELECT series, dataset, model_type, CAST(max(version) + 1 AS INTEGER) AS version
        TIMESTAMP '2025-02-01 00:00:00' AS registered_at
 FROM model_registry GROUP BY series, dataset, model_type"""
 
+
+LATE_DEMAND_ESTIMATE_SQL = "WITH" + DEDUP_LINES_CTE + """,
+placed AS (
+  SELECT SkuName, NoOfPItems, loaded_at < TIMESTAMP '2024-10-15' AS early,
+         year(OrderDate) * 12 + month(OrderDate) AS m, year(loaded_at) * 12 + month(loaded_at) - m AS delay
+  FROM lines
+),
+months AS (SELECT SkuName, m, sum(NoOfPItems) FILTER (early) AS reported, sum(NoOfPItems) AS actual,
+                  count(*) FILTER (early) AS n FROM placed GROUP BY 1, 2),
+grid AS (SELECT SkuName, unnest(range(min(m) FILTER (n > 0), max(m) FILTER (n > 0) + 1)) AS m FROM months GROUP BY 1),
+shares AS (
+  SELECT a.age, (count(*) FILTER (p.delay <= a.age)) / nullif(count(p.delay), 0) AS completeness
+  FROM (SELECT unnest(range(1, 13)) AS age) a
+  LEFT JOIN (SELECT delay FROM placed WHERE early AND 2024 * 12 + 10 - m > 12) p ON true GROUP BY 1
+)
+SELECT g.SkuName, last_day(make_date((g.m - 1) // 12, (g.m - 1) % 12 + 1, 1)) AS month_end,
+       coalesce(reported, 0) AS reported, completeness,
+       coalesce(reported, 0) / nullif(completeness, 0) AS estimate, coalesce(actual, 0) AS actual
+FROM grid g JOIN shares s ON s.age = 2024 * 12 + 10 - g.m LEFT JOIN months USING (SkuName, m)"""
+
+COMING_HOLIDAYS_SQL = """
+WITH known AS (SELECT DISTINCT CAST(date AS DATE) AS d, name FROM holidays WHERE country = 'PK'),
+names AS (SELECT name, max(d) AS latest, count(DISTINCT strftime(d, '%m-%d')) = 1 AS fixed
+          FROM known GROUP BY 1 HAVING count(*) > 1),
+days AS (SELECT CAST(unnest(generate_series(TIMESTAMP '2027-01-01', TIMESTAMP '2030-12-31', INTERVAL 1 DAY)) AS DATE) AS date)
+SELECT date, name, 'fixed' AS kind FROM names JOIN days ON strftime(date, '%m-%d') = strftime(latest, '%m-%d') WHERE fixed
+UNION ALL
+SELECT date, name, 'lunar' FROM names JOIN days ON NOT fixed
+ AND date IN (SELECT latest + CAST(round(k * 354.367) AS INTEGER) FROM (SELECT unnest(range(1, 20)) AS k))"""

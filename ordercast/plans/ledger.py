@@ -8,6 +8,8 @@ windows over that same series partitioning.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,7 +17,7 @@ from pyspark.sql import types as T
 from ordercast.functions.metrics import FORECAST_QUANTILES, pinball
 from ordercast.functions.text import parse_order_timestamp
 from ordercast.operators import cleaning, panel, splits
-from ordercast.operators.features import holiday_dates
+from ordercast.operators.features import holiday_dates, recurring_holidays
 from ordercast.session import materialize, run_dir
 from ordercast.sources import tables
 
@@ -73,6 +75,13 @@ def daily_holiday_flags(spark: SparkSession, root: str, country: str = "PK") ->
                       F.coalesce(F.col("n_holidays"), F.lit(0)).cast("int").alias("n_holidays"))
 
 
+def coming_holidays(spark: SparkSession, root: str, first: dt.date = dt.date(2027, 1, 1),
+                    last: dt.date = dt.date(2030, 12, 31), country: str = "PK") -> DataFrame:
+    """Public holidays of ``country`` in years that the holiday table lacks, as holiday flags use them."""
+    found = recurring_holidays(tables.load_table(spark, root, "holidays"), country)
+    return found.where(F.col("date").between(first, last))
+
+
 def daily_panel(spark: SparkSession, root: str) -> DataFrame:
     """Dense daily panel per product (filler rows form the ``No Product`` series)."""
     return panel.daily_panel(ledger_by_day(spark, root))

@@ -9,8 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, duck_rows
-from ordercast.operators import forecast, outliers
-from ordercast.plans import evaluation, freshness, registry_jobs, scans, training_jobs
+from ordercast.operators import features, forecast, outliers
+from ordercast.plans import evaluation, freshness, ledger, registry_jobs, scans, training_jobs
 from ordercast.plans import evaluation_sql as sql
 
 CASES = [
@@ -29,6 +29,8 @@ CASES = [
     ("ordered_vs_sold", scans.ordered_vs_sold, sql.ORDERED_VS_SOLD_SQL),
     ("training_stage_counts", training_jobs.training_stage_counts, sql.TRAINING_STAGE_COUNTS_SQL),
     ("late_line_report", freshness.late_line_report, sql.LATE_LINE_REPORT_SQL),
+    ("late_demand_estimate", freshness.late_demand_estimate, sql.LATE_DEMAND_ESTIMATE_SQL),
+    ("coming_holidays", ledger.coming_holidays, sql.COMING_HOLIDAYS_SQL),
     ("latest_registry_versions", registry_jobs.latest_registry_versions,
      sql.LATEST_REGISTRY_VERSIONS_SQL),
     ("register_models", registry_jobs.register_models, sql.REGISTER_MODELS_SQL),
@@ -132,3 +134,14 @@ def test_register_models_appends_after_highest_version(spark, small_root, tmp_pa
     base = spark.read.parquet(f"{small_root}/model_registry.parquet")
     assert table.count() == base.count() + new.count()
     assert table.agg(F.count_distinct("registry_id")).first()[0] == table.count()
+
+
+def test_holiday_flags_reach_beyond_the_table(spark):
+    """Made-up holidays: a fixed one, one on 29 February, one that follows the moon, and a single date."""
+    rows = [("PK", "fixed", d) for d in ("2025-05-01", "2026-05-01")] + [("PK", "leap", "2020-02-29"), ("PK", "leap", "2024-02-29")]
+    rows += [("PK", "moon", "2025-01-27"), ("PK", "moon", "2026-01-16"), ("PK", "once", "2026-07-07"), ("US", "fixed", "2026-06-01")]
+    holidays = spark.createDataFrame(rows, "country string, name string, date string")
+    days = ["2026-07-07", "2027-05-01", "2027-01-05", "2027-12-26", "2028-02-29", "2027-02-28", "2027-07-07", "2027-06-01"]
+    frame = spark.createDataFrame([(d,) for d in days], "day string")
+    got = {r.day: r.IsHoliday for r in features.add_holiday_flag(frame, "day", holidays).collect()}
+    assert [got[d] for d in days] == [1, 1, 1, 1, 1, 0, 0, 0]

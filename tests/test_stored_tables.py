@@ -27,10 +27,10 @@ def test_reads_open_few_folders_and_earlier_states_stay(spark, tmp_path, monkeyp
         loaded = dt.datetime(2024, 1, 1 + i)
         assert table.apply(spark.createDataFrame([(k, v, name, loaded) for k, v in rows.items()], ROWS)) == [name]
         state = {**state, **rows}
-        states[name] = state
+        states[i] = state
     assert len(table.folders()) <= 4 and {f["level"] for f in table.folders()} >= {2}
-    for name in ("d00", "d04", "d08", "d10"):
-        assert {r.k: r.v for r in table.read(name).collect()} == states[name]
+    for i in (0, 4, 8, 10):
+        assert {r.k: r.v for r in table.read(dt.datetime(2024, 1, 2 + i)).collect()} == states[i]
     assert {r.k: r.v for r in table.read().collect()} == state
 
 
