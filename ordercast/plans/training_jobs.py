@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordercast.operators import training
+from ordercast.operators.explain import explain_scores
 from ordercast.operators.features import holiday_dates
 from ordercast.operators.forecast import blend
 from ordercast.plans import monthly
@@ -42,7 +43,7 @@ def input_fingerprint(spark: SparkSession, root: str, names, level: str) -> str:
     """A short hash of the input tables (paths, sizes, modification times) and settings."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    parts = [level, str(training.N_TRIALS), str(training.TRIAL_SEED), "v2"]
+    parts = [level, str(training.N_TRIALS), str(training.TRIAL_SEED), "v3"]
     for name in names:
         path = jvm.org.apache.hadoop.fs.Path(tables.table_path(root, name))
         fs = path.getFileSystem(conf)
@@ -94,6 +95,7 @@ def model_run(spark: SparkSession, root: str, level: str = "product") -> ModelRu
         # Each attempt writes its own folder; the first finished attempt is published by
         # a create-only marker, so an interrupted attempt is never read or overwritten.
         attempt = fit_run(spark, root, level, f"{base}/{uuid.uuid4().hex}")
+        register_run(spark, attempt, f"{attempt.folder}/registry")
         try:
             storage.write_text(spark, marker, attempt.folder)
         except Exception:
@@ -218,16 +220,20 @@ def _train(spark: SparkSession, feats: DataFrame, key: str, store: str) -> DataF
     return result
 
 
-def register_run(spark: SparkSession, run: ModelRun, path: str) -> DataFrame:
-    """Add the run's models to the registry at ``path``; return the rows added."""
+def fitted_models(run: ModelRun) -> DataFrame:
+    """The run's models as the registry takes them, with their mean fold errors."""
     models = []
     for prefix, kind in (("add", "additive"), ("tree", "trees")):
         fitted = run.fits.select("dataset", run.key).join(_fold_summary(run, prefix), ["dataset", run.key], "left")
         models.append(fitted.select(F.col(run.key).alias("series"), "dataset",
                                     F.lit(MODEL_TYPES[kind]).alias("model_type"), "mae", "rmse",
                                     F.lit(f"{run.folder}/fits").alias("model_path")))
-    return registry.ModelRegistry(spark, path).register(models[0].unionByName(models[1]),
-                                                        dt.datetime.now().replace(microsecond=0))
+    return models[0].unionByName(models[1])
+
+
+def register_run(spark: SparkSession, run: ModelRun, path: str) -> DataFrame:
+    """Add the run's models to the registry at ``path``; return the rows added."""
+    return registry.ModelRegistry(spark, path).register(fitted_models(run), dt.datetime.now().replace(microsecond=0))
 
 
 def registered_fits(spark: SparkSession, path: str, names: DataFrame, key: str) -> DataFrame:
@@ -307,11 +313,15 @@ def _latest_rows(run: ModelRun, n: int) -> DataFrame:
     return run.rows.withColumn("_r", F.row_number().over(latest)).where(F.col("_r") <= n)
 
 
+def _rows_to_score(run: ModelRun) -> DataFrame:
+    """The feature rows that the trees score for the next three months, numbered by ``step``."""
+    step = F.least(F.lit(3), F.max("_r").over(Window.partitionBy(run.key))) + 1 - F.col("_r")
+    return _latest_rows(run, 3).withColumn("step", step)
+
+
 def ensemble_forecast(run: ModelRun) -> DataFrame:
     """Next three month ends: additive forecast blended with tree scores of the last rows."""
-    latest = _latest_rows(run, 3)
-    step = F.least(F.lit(3), F.max("_r").over(Window.partitionBy(run.key))) + 1 - F.col("_r")
-    scores = training.score_rows(latest.withColumn("step", step), run.fits.where("dataset = 'cleaned'"), [run.key])
+    scores = training.score_rows(_rows_to_score(run), run.fits.where("dataset = 'cleaned'"), [run.key])
     forecast = _future(run).join(scores.select(run.key, "step", "trees"), [run.key, "step"], "left")
     return blend(forecast).select(run.key, "step", "ds", "additive", "trees", "yhat")
 
@@ -321,6 +331,16 @@ def forecast_ensemble(spark: SparkSession, root: str) -> DataFrame:
     return ensemble_forecast(model_run(spark, root))
 
 
+def explain_forecasts(spark: SparkSession, root: str) -> DataFrame:
+    """What every feature adds to the trees' part of ``forecast_ensemble``, by the registered models."""
+    run = model_run(spark, root)
+    path = f"{run.folder}/registry"
+    trees = registry.ModelRegistry(spark, path).read().where(
+        (F.col("model_type") == MODEL_TYPES["trees"]) & (F.col("dataset") == "cleaned"))
+    return explain_scores(registered_fits(spark, path, trees, run.key), run.rows.where("dataset = 'cleaned'"),
+                          _rows_to_score(run), run.key)
+
+
 def recursive_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Three-step forecast feeding the blend's own forecasts back as lags and rolling inputs."""
     run = model_run(spark, root)
