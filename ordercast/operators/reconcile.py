@@ -9,32 +9,20 @@ from pyspark.sql import functions as F
 
 from ordercast.session import ship_package
 
-#: Months whose mean is a series' level, and the length of a season.
-RECENT_MONTHS, SEASON = 6, 12
-#: Past forecasts by which a series' way to forecast is chosen.
-TRIALS = 6
-
-
-def candidates(values: np.ndarray, steps: int) -> dict[str, np.ndarray]:
-    """Simple forecasts of a series: its recent level, the last value, and last year's months."""
-    level = np.full(steps, values[-RECENT_MONTHS:].mean())
-    found = {"level": level, "last": np.full(steps, values[-1])}
-    if len(values) >= SEASON:
-        found["season"] = np.resize(values[-SEASON:], steps)
-        found["both"] = (level + found["season"]) / 2
-    return found
+#: Months of a season, and of half of one.
+SEASON, HALF = 12, 6
 
 
 def own_forecast(values: np.ndarray, steps: int) -> np.ndarray:
-    """The candidate that would have forecast the series' latest months best."""
-    found = candidates(values, steps)
-    errors = dict.fromkeys(found, 0.0)
-    for end in range(max(len(values) - TRIALS, 1), len(values)):
-        actual = values[end:end + steps]
-        past = candidates(values[:end], len(actual))
-        for name in found:
-            errors[name] += np.abs(actual - past.get(name, past["level"])).mean()
-    return found[min(errors, key=errors.get)]
+    """The middle of four simple forecasts, so that no unusual month decides alone.
+
+    They are the same months one and two years before, and the means of the last half and whole
+    year.  Where a series has no such earlier month, its nearest later season or its level counts.
+    """
+    half, whole = (np.full(steps, values[-n:].mean()) for n in (HALF, SEASON))
+    last_year = np.resize(values[-SEASON:], steps) if len(values) >= SEASON else half
+    before = np.resize(values[-2 * SEASON:-SEASON], steps) if len(values) >= 2 * SEASON else last_year
+    return np.median([last_year, before, half, whole], axis=0)
 
 
 def forecast_members(history: DataFrame, keys: list[str], time: str, target: str, steps: int = 3) -> DataFrame:

@@ -33,11 +33,13 @@ def test_forecasts_are_the_nearest_that_add_up(spark):
     assert np.allclose([found[m] for m in members], np.column_stack([sizes, nearest]))
 
 
-def test_each_series_gets_the_forecast_that_fits_it():
-    season = np.tile(np.arange(12.0), 4)
-    assert np.allclose(own_forecast(season, 3), [0, 1, 2])
-    assert np.allclose(own_forecast(np.r_[np.zeros(20), np.arange(1, 13) * 10.0], 3), 120)
+def test_own_forecast_is_the_middle_of_four():
+    months = np.r_[np.arange(12.0) * 10, np.arange(12.0) * 10 + 4]
+    # Last year's months 4, 14, 24; the year before 0, 10, 20; means 89 and 59.
+    assert np.allclose(own_forecast(months, 3), [(4 + 59) / 2, (14 + 59) / 2, (24 + 59) / 2])
     assert np.allclose(own_forecast(np.array([5.0]), 3), 5)
+    spike = np.r_[np.full(23, 7.0), 700.0]
+    assert (own_forecast(spike, 3) < 70).all()
 
 
 def test_all_levels_add_up(spark, small_root):
