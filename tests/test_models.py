@@ -211,3 +211,17 @@ def test_next_fortnight_reads_the_registered_model(spark, small_root, tmp_path):
             if r.product_id == p.product_id} == {(p.product_id, k, k) for p in panel for k in range(1, 15)}
     assert len(first) == 14 * len(panel)
     assert all(0 <= a <= b for r in first for a, b in zip(r[3:], r[4:]))
+
+
+def test_series_of_different_length_grow_together_as_alone():
+    rng = np.random.default_rng(3)
+    series = [(rng.normal(size=(n, 8)).round(1), rng.normal(size=n)) for n in (9, 41, 30)]
+    x, y, train = np.zeros((3, 41, 8)), np.zeros((3, 41)), np.zeros((3, 41))
+    for i, (a, b) in enumerate(series):
+        x[i, :len(b)], y[i, :len(b)], train[i, :len(b) - 4] = a, b, 1
+    params = np.array([[20, 0.3, 3, 1], [0, 0.1, 4, 2], [35, 0.05, 10, 3]])
+    pred, trees = boosting.boost(x, y, train, *params.T, keep_trees=True, lengths=[9, 41, 30])
+    for i, (a, b) in enumerate(series):
+        alone = boosting.boost(a, b, train[i:i + 1, :len(b)], *params[i][:, None], keep_trees=True)
+        assert np.array_equal(pred[i, :len(b)], alone[0][0]) and np.array_equal(trees[i].value, alone[1][0].value)
+        assert np.allclose(trees[i].predict(a), pred[i, :len(b)])
