@@ -41,6 +41,17 @@ def test_files_of_a_delivery_follow_its_size(spark, tmp_path):
     assert files["small"] == 1 and files["large"] <= 3 and spark.read.parquet(str(tmp_path / "z")).count() == 3000
 
 
+def test_large_deliveries_are_not_gathered_by_name(spark):
+    rows = spark.range(3000).select("id", (F.col("id") % 2).cast("string").alias("batch_file"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = raw_zone.by_delivery(rows, "batch_file", 1000)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_a_busy_day_is_written_by_several_tasks(spark, tmp_path):
     day = dt.date(2024, 5, 1)
     lines = spark.range(40_000).select(
