@@ -1,9 +1,8 @@
 """Training examples from conversations: one for every reply, with all turns before it as context.
 
 An example is the beginning of its conversation's formatted text up to a reply, and only that
-reply is trained on.  Whole examples repeat their context, so a long conversation would grow
-with its square.  They are therefore stored as parts, one for each turn: an example consists
-of the parts up to its own reply.  ``whole_examples`` writes them out.
+reply is trained on.  Turns are first formatted as parts, and an example consists of the parts
+up to its own reply.  ``whole_examples`` writes the examples out, each with its whole context.
 
 Every turn stands between control strings.  Where a text holds the characters that start a
 control string, a backslash parts them; reading takes it out again.
@@ -11,21 +10,13 @@ control string, a backslash parts them; reading takes it out again.
 
 from __future__ import annotations
 
-import hashlib
 import re
-from collections.abc import Iterator
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordercast.llm.common import ready
-
 #: What stands before a turn's role and after its text, and what a line feed in a role becomes.
 START, END, ROLE_BREAK = "<|im_start|>", "<|im_end|>", "<|line|>"
-#: Columns of ``digest_parts``.
-DIGESTS = ("conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
-           "formatted_chars long")
 
 
 def escape(text: Column) -> Column:
@@ -33,6 +24,11 @@ def escape(text: Column) -> Column:
     return F.regexp_replace(text, r"<(\\*)\|", r"<\\$1|")
 
 
+def original(text: Column) -> Column:
+    """Take out the backslashes that ``escape`` put in."""
+    return F.regexp_replace(text, r"<\\(\\*)\|", "<$1|")
+
+
 def unescape(text: str) -> str:
     return re.sub(r"<\\(\\*)\|", r"<\1|", text)
 
@@ -70,70 +66,52 @@ def example_parts(turns: DataFrame, id_col: str, turn_col: str, role_col: str, t
         F.when(trained, F.length("text") - len(END) - 1).alias("loss_end"))
 
 
-def whole_examples(parts: DataFrame) -> DataFrame:
+def whole_examples(parts: DataFrame, rest: bool = False) -> DataFrame:
     """Write every example out with its whole context.
 
-    Returns the id, ``example``, ``text``, and where its trained characters start and end.  The
-    result grows with the square of a conversation's length: choose conversations that fit.
+    Returns the id, ``example``, ``text``, and where its trained characters start and end.  With
+    ``rest``, turns after the last reply make one more example without trained characters, and
+    ``last`` tells which example holds its whole conversation.  The result grows with the square
+    of a conversation's length.
     """
-    so_far = Window.partitionBy("conv_id").orderBy("part").rowsBetween(Window.unboundedPreceding, 0)
-    return parts.withColumn("text", F.array_join(F.collect_list("text").over(so_far), "")).where(
-        "loss_start is not null").select(
+    in_order = Window.partitionBy("conv_id").orderBy("part")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    written = parts.withColumns({"text": F.array_join(F.collect_list("text").over(so_far), ""),
+                                 "last": F.lead("part").over(in_order).isNull()})
+    return written.where(F.col("loss_start").isNotNull() | (F.col("last") & F.lit(rest))).select(
         "conv_id", "example", "text", (F.col("context_chars") + F.col("loss_start")).alias("loss_start"),
-        (F.col("context_chars") + F.col("loss_end")).alias("loss_end"))
-
-
-class Digest:
-    """Running digests of one conversation."""
-
-    def __init__(self, conv_id):
-        self.conv_id, self.turns, self.loss_chars, self.chars = conv_id, 0, 0, 0
-        self.all, self.loss = hashlib.sha256(), hashlib.sha256()
-
-    def add(self, part: str, start: int | None, end: int | None) -> None:
-        role, text = read_part(part)
-        self.turns += 1
-        self.chars += len(part)
-        self.all.update(f"{role}\n{text}\n".encode())
-        if start is not None:
-            trained = unescape(part[start:end])
-            self.loss.update(trained.encode())
-            self.loss_chars += len(trained)
-
-    def row(self) -> tuple:
-        return (self.conv_id, self.turns, self.all.hexdigest(), self.loss_chars, self.loss.hexdigest(), self.chars)
-
+        (F.col("context_chars") + F.col("loss_end")).alias("loss_end"), *["last"] * rest)
 
-def digest_conversations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Digest conversations whose parts follow each other in order."""
-    digest, names = None, [part.split()[0] for part in DIGESTS.split(", ")]
-    kinds = [pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64()]
 
-    def batch_of(rows: list[tuple]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)],
-                                          names=names)
+def read_turns(text: Column) -> Column:
+    """The turns of an example, each as role, line feed, text, line feed."""
+    def said(part: Column) -> Column:
+        role = F.substring_index(part, "\n", 1)
+        start = F.length(role) + 2
+        said_text = F.substr(part, start, F.length(part) - start - len(END))
+        return F.concat(original(F.replace(role, F.lit(ROLE_BREAK), F.lit("\n"))), F.lit("\n"),
+                        original(said_text), F.lit("\n"))
 
-    for batch in batches:
-        done = []
-        for conv_id, *part in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            if digest is None or digest.conv_id != conv_id:
-                if digest:
-                    done.append(digest.row())
-                digest = Digest(conv_id)
-            digest.add(*part)
-        if done:
-            yield batch_of(done)
-    if digest:
-        yield batch_of([digest.row()])
+    turns = F.split(text, re.escape(START))
+    return F.transform(F.slice(turns, F.lit(2), F.size(turns)), said)
 
 
 def digest_parts(parts: DataFrame) -> DataFrame:
-    """Read conversations back from their parts, to compare them with their source.
+    """Write all examples out and read the conversations back from them, to compare them with their source.
 
     Returns the id, ``n_turns``, the SHA-256 of all turns (role, line feed, text, line feed), the
-    characters and the SHA-256 of all trained text, and the characters of all parts.
-    A task reads one part at a time, however long the conversation.
+    characters and the SHA-256 of all trained text, and the characters of the longest example.
     """
-    rows = ready(parts).repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    return rows.select(F.col("conv_id").cast("long"), "text", "loss_start", "loss_end").mapInArrow(
-        digest_conversations, DIGESTS)
+    trained = F.substr("text", F.col("loss_start") + 1, F.col("loss_end") - F.col("loss_start"))
+    turns = F.when(F.col("last"), read_turns(F.col("text")))
+    read = whole_examples(parts, rest=True).select(
+        F.col("conv_id").cast("long"), "example", original(trained).alias("trained"), F.length("text").alias("chars"),
+        turns.alias("turns")).select(
+        "conv_id", "example", "trained", "chars", F.size("turns").alias("n_turns"),
+        F.sha2(F.array_join("turns", ""), 256).alias("turns_sha256"))
+    replies = F.array_sort(F.collect_list(F.when(F.col("trained").isNotNull(), F.struct("example", "trained"))))
+    return read.groupBy("conv_id").agg(
+        F.max("n_turns").cast("long").alias("n_turns"), F.max("turns_sha256").alias("turns_sha256"),
+        F.array_join(replies["trained"], "").alias("trained"), F.max("chars").cast("long").alias("formatted_chars")).select(
+        "conv_id", "n_turns", "turns_sha256", F.length("trained").cast("long").alias("loss_chars"),
+        F.sha2("trained", 256).alias("loss_sha256"), "formatted_chars")

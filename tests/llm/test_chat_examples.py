@@ -37,6 +37,23 @@ def test_examples_hold_all_earlier_turns_and_train_one_reply(spark):
         assert chat_examples.unescape(row.text[row.loss_start:row.loss_end]) == turns[-1][1]
 
 
+def test_turns_after_the_last_reply_make_an_example_that_trains_nothing(spark):
+    rows = chat_examples.whole_examples(parts_of(spark, CHATS), rest=True).where("last").collect()
+    got = {r.conv_id: r for r in rows}
+    assert len(rows) == len(CHATS)
+    for c, turns in CHATS.items():
+        assert got[c].text.count(START) == len(turns)
+        assert (got[c].loss_start is None) == (turns[-1][0] != "assistant")
+
+
+def test_digests_come_from_whole_examples(spark):
+    # Made-up damage: an example whose context is lost no longer gives back its conversation.
+    parts = parts_of(spark, CHATS).where("conv_id = 1")
+    whole = chat_examples.digest_parts(parts).first()
+    damaged = chat_examples.digest_parts(parts.withColumn("context_chars", parts.context_chars * 0)).first()
+    assert damaged.turns_sha256 == whole.turns_sha256 and damaged.loss_sha256 != whole.loss_sha256
+
+
 def test_digests_equal_those_of_the_source(spark):
     parts = parts_of(spark, CHATS).collect()
     got = {r.conv_id: r for r in chat_examples.digest_parts(parts_of(spark, CHATS)).collect()}
