@@ -88,6 +88,15 @@ def test_batched_fits_equal_single_fits():
         assert np.allclose(batched[f], single[0])
 
 
+def test_the_first_of_equal_splits_is_taken():
+    rng = np.random.default_rng(7)
+    x = rng.normal(size=(40, 1))
+    X = np.column_stack([x, -x, x ** 3])  # all three part the rows alike
+    y = 1e3 * rng.normal(size=40)
+    trees = boosting.boost(X, y, np.ones((1, 40)), [60], [0.1], [6], [1], keep_trees=True)[1][0]
+    assert set(trees.feature) == {-1, 0}
+
+
 def test_trials_are_in_range_and_move_to_the_good_ones():
     rng = np.random.default_rng(5)
     places = rng.random((300, 4))
