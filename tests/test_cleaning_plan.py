@@ -1,9 +1,14 @@
-"""Cells are cleaned and typed once per line, however many filters follow."""
+"""Plans over order lines: cells are typed once, and no task sorts a whole input file."""
 
 from __future__ import annotations
 
+import re
+
 from ordercast.functions.text import PLAIN_NUMBER
 from ordercast.operators import cleaning
+from ordercast.plans import deliveries
+from ordercast.sources import tables
+from ordercast.sources.feature_store import FeatureTable
 from ordercast.sources.tables import RAW_ORDER_LINES
 
 
@@ -14,3 +19,12 @@ def test_filters_do_not_repeat_the_parsing(spark):
         scans = plan.count("LogicalRDD") + plan.count("LocalRelation")
         assert plan.count(PLAIN_NUMBER) == max(scans, 1)
     assert [tuple(r)[2] for r in cleaning.model_ready_lines(raw).collect()] == ["Tea"]
+
+
+def test_deliveries_are_shared_out_before_they_are_sorted_by_key(spark, small_root, tmp_path):
+    lines = tables.po_lines(spark, small_root)
+    table = FeatureTable(spark, str(tmp_path), "demand", deliveries.LEDGER_KEY)
+    table.apply(deliveries.delivery_ledgers(lines))
+    for rows in (table.read(), deliveries.delivery_ledgers(lines)):
+        steps = re.findall(r"(SortAggregate|Exchange hashpartitioning)", rows._jdf.queryExecution().executedPlan().toString())
+        assert steps.index("Exchange hashpartitioning") == steps.count("SortAggregate") > 0
